@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcycle.plans import clinical, identity, quality, raw_profiles, revenue
 from revcycle.plans.models import RevenueModels
+from revcycle.session import ensure_checkpoint_dir
 from revcycle.sources.raw import RawTables
 
 
@@ -17,6 +19,16 @@ def models(spark: SparkSession, root: str) -> RevenueModels:
     return RevenueModels(RawTables(spark, root))
 
 
+def checkpointed_models(spark: SparkSession, root: str) -> RevenueModels:
+    """All fifteen models, each written once to the checkpoint folder.
+
+    Reports that read many models (the checks) then scan stored rows instead
+    of recomputing the shared lineage in every branch.
+    """
+    ensure_checkpoint_dir(spark)
+    return models(spark, root).materialize(lambda name, df: df.checkpoint(eager=True))
+
+
 # Staging tables.
 
 def stg_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +95,204 @@ def provider_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def payer_performance(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root)["payer_performance"]
+
+
+# Data-quality reports.
+
+def key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_duplicates(checkpointed_models(spark, root))
+
+
+def null_required_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_required_values(checkpointed_models(spark, root))
+
+
+def unexpected_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unexpected_values(checkpointed_models(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(checkpointed_models(spark, root))
+
+
+def negative_procedure_costs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_procedure_costs(models(spark, root)["stg_procedures"])
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(checkpointed_models(spark, root))
+
+
+def claim_fanout_guard(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return quality.claim_fanout_guard(m["stg_claims_billing"], m["stg_denials"], m["stg_encounters"])
+
+
+# Revenue, denial and appeal reports.
+
+def denial_reason_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.denial_reason_rollup(models(spark, root)["stg_denials"])
+
+
+def appeal_outcomes_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.appeal_outcomes_by_payer(m["stg_denials"], m["stg_claims_billing"])
+
+
+def appeal_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.appeal_turnaround(models(spark, root)["stg_denials"])
+
+
+def written_off_revenue(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.written_off_revenue(m["stg_denials"], m["stg_claims_billing"])
+
+
+def monthly_billing_trend(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_billing_trend(models(spark, root)["claim_payment_summary"])
+
+
+def department_revenue(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.department_revenue(m["stg_encounters"], m["stg_claims_billing"])
+
+
+def ar_ageing_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.ar_ageing_by_payer(models(spark, root)["ar_ageing"])
+
+
+def clean_claim_rate(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.clean_claim_rate(m["stg_claims_billing"], m["stg_denials"])
+
+
+def top_outstanding_bills(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return revenue.top_outstanding_bills(models(spark, root)["claim_payment_summary"], k)
+
+
+def multi_bill_claims(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.multi_bill_claims(models(spark, root)["stg_claims_billing"])
+
+
+def overpaid_bills(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.overpaid_bills(models(spark, root)["stg_claims_billing"])
+
+
+def denial_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.denial_status_mismatch(m["stg_claims_billing"], m["stg_denials"])
+
+
+def orphan_bills(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.orphan_bills(m["stg_claims_billing"], m["stg_encounters"])
+
+
+def patient_balances(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.patient_balances(models(spark, root)["claim_payment_summary"])
+
+
+def payer_mix_by_department(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.payer_mix_by_department(m["stg_encounters"], m["stg_claims_billing"])
+
+
+def approx_patients_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.approx_patients_by_payer(models(spark, root)["stg_claims_billing"])
+
+
+def billing_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.billing_lag_quantiles(m["stg_claims_billing"], m["stg_encounters"])
+
+
+def dim_payer(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.dim_payer(models(spark, root)["stg_claims_billing"])
+
+
+# Clinical, patient and provider reports.
+
+def unbilled_encounters(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return clinical.unbilled_encounters(m["stg_encounters"], m["stg_procedures"],
+                                        m["stg_claims_billing"])
+
+
+def encounter_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.encounter_date_anomalies(models(spark, root)["stg_encounters"])
+
+
+def readmission_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.readmission_by_department(models(spark, root)["stg_encounters"])
+
+
+def high_cost_encounters(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    return clinical.high_cost_encounters(models(spark, root)["stg_procedures"], k)
+
+
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return clinical.patient_history(m["stg_encounters"], m["stg_claims_billing"])
+
+
+def patient_revisits_30d(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.patient_revisits_30d(models(spark, root)["stg_encounters"])
+
+
+def provider_procedure_mix(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.provider_procedure_mix(models(spark, root)["stg_procedures"])
+
+
+def provider_daily_workload(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.provider_daily_workload(models(spark, root)["stg_encounters"])
+
+
+def diagnosis_billing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.diagnosis_billing_profile(models(spark, root)["claim_journey"])
+
+
+def chronic_patient_cost(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return clinical.chronic_patient_cost(m["stg_encounters"], m["stg_diagnoses"],
+                                         m["claim_payment_summary"])
+
+
+def patient_demographic_mix(spark: SparkSession, root: str) -> DataFrame:
+    return clinical.patient_demographic_mix(models(spark, root)["stg_patients"])
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return clinical.dim_date(m["stg_encounters"], m["stg_procedures"], m["stg_claims_billing"],
+                             m["stg_denials"])
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return identity.patient_identity_clusters(models(spark, root)["stg_patients"])
+
+
+# Raw-table profiles.
+
+def raw_source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.raw_source_freshness(RawTables(spark, root))
+
+
+def raw_version_profile(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.raw_version_profile(RawTables(spark, root))
+
+
+def parse_failure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.parse_failure_profile(RawTables(spark, root))
+
+
+def late_arriving_bills(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.late_arriving_bills(RawTables(spark, root)["claims_and_billing"])
+
+
+def payer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.payer_name_variants(RawTables(spark, root)["claims_and_billing"])
+
+
+def patient_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.patient_scd2_history(RawTables(spark, root)["patients"])

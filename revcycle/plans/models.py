@@ -40,6 +40,17 @@ class RevenueModels:
                 self._frames[name] = getattr(self, "_build_" + name)()
         return self._frames[name]
 
+    def materialize(self, store, names=ALL_MODELS) -> "RevenueModels":
+        """Replace each model by ``store(name, df)`` in dependency order.
+
+        ``store`` writes the model somewhere durable and returns a DataFrame
+        reading it back (a checkpoint or a stored table), so later models and
+        checks read the stored rows instead of recomputing the lineage.
+        """
+        for name in names:
+            self._frames[name] = store(name, self[name])
+        return self
+
     def _build_primary_diagnosis(self):
         return C.primary_diagnosis(self["stg_diagnoses"])
 
