@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revcycle.plans import clinical, identity, quality, raw_profiles, revenue
+from revcycle import schemas
+from revcycle.plans import clinical, current, identity, quality, raw_profiles, refresh, revenue
 from revcycle.plans.models import RevenueModels
 from revcycle.session import ensure_checkpoint_dir
-from revcycle.sources.raw import RawTables
+from revcycle.sources import inbound
+from revcycle.sources.raw import RawTables, raw_path, read_raw
+from revcycle.sources.store import ModelStore, new_run_folder
+from revcycle.streaming import current_state
 
 
 def models(spark: SparkSession, root: str) -> RevenueModels:
@@ -296,3 +300,90 @@ def payer_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     return raw_profiles.patient_scd2_history(RawTables(spark, root)["patients"])
+
+
+# Refresh runs, loads and merges that store tables.  They write under the
+# session's shared folders (the SQL warehouse for stored models, the
+# checkpoint folder for load targets and stream state), each run in a new
+# folder of its own.
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/revcycle"
+
+
+def _scratch(spark: SparkSession, prefix: str) -> str:
+    return new_run_folder(ensure_checkpoint_dir(spark), prefix)
+
+
+def staging_refresh(spark: SparkSession, root: str, namespace: str = "dev") -> DataFrame:
+    store = ModelStore(spark, _warehouse(spark), namespace)
+    return refresh.staging_refresh(spark, RawTables(spark, root), store)
+
+
+def revenue_models_refresh(spark: SparkSession, root: str, namespace: str = "dev") -> DataFrame:
+    store = ModelStore(spark, _warehouse(spark), namespace)
+    counts, _ = refresh.revenue_models_refresh(spark, RawTables(spark, root), store)
+    return counts
+
+
+def inbound_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_raw(spark, root, "inbound_lines")
+
+
+def inbound_header_audit(spark: SparkSession, root: str) -> DataFrame:
+    return inbound.header_audit(inbound_lines(spark, root))
+
+
+def inbound_records(spark: SparkSession, root: str) -> DataFrame:
+    return inbound.inbound_records(inbound_lines(spark, root))
+
+
+def inbound_load(spark: SparkSession, root: str,
+                 loaded_at: str = inbound.DEFAULT_LOADED_AT) -> DataFrame:
+    load = inbound.LandingLoad(spark, _scratch(spark, "landing"), loaded_at)
+    return load.run(inbound_lines(spark, root))
+
+
+def inbound_load_restart(spark: SparkSession, root: str, stop_after_files: int = 3,
+                         loaded_at: str = inbound.DEFAULT_LOADED_AT) -> DataFrame:
+    """Run a load that stops after ``stop_after_files`` files, then run it again to completion."""
+    load = inbound.LandingLoad(spark, _scratch(spark, "landing"), loaded_at)
+    lines = inbound_lines(spark, root)
+    load.run(lines, max_files=stop_after_files)
+    return load.run(lines).select("table_name", "status", "rows_loaded")
+
+
+def claims_upsert_from_inbound(spark: SparkSession, root: str,
+                               loaded_at: str = inbound.DEFAULT_LOADED_AT) -> DataFrame:
+    """Store the current claims, merge the valid claims delivery into them, return the result."""
+    table = current.CurrentTable(spark, _scratch(spark, "current-claims"), schemas.CLAIMS)
+    table.merge(read_raw(spark, root, "claims_and_billing"))
+    records = inbound.inbound_records(inbound_lines(spark, root))
+    table.merge(current.delivery_rows(records, schemas.CLAIMS, loaded_at))
+    return table.cleaned()
+
+
+def stream_claims_current(spark: SparkSession, root: str) -> DataFrame:
+    table, _ = current_state.run_current_table(
+        spark, raw_path(root, "claims_and_billing"), _scratch(spark, "stream-claims"),
+        schemas.CLAIMS)
+    return table.cleaned()
+
+
+def stream_open_balance_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    _, rollups = current_state.run_current_table(
+        spark, raw_path(root, "claims_and_billing"), _scratch(spark, "stream-balance"),
+        schemas.CLAIMS, rollup=current_state.open_balance_by_payer)
+    return rollups.read()
+
+
+def stream_denials_by_week(spark: SparkSession, root: str) -> DataFrame:
+    _, rollups = current_state.run_current_table(
+        spark, raw_path(root, "denials"), _scratch(spark, "stream-denials"),
+        schemas.DENIALS, rollup=current_state.denials_by_week)
+    return rollups.read()
+
+
+def stream_load_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return current_state.load_monitor(spark, raw_path(root, "claims_and_billing"),
+                                      _scratch(spark, "stream-monitor"))
