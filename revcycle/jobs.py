@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revcycle import schemas
-from revcycle.plans import clinical, current, identity, quality, raw_profiles, refresh, revenue
+from revcycle.plans import (
+    clinical, current, identity, quality, raw_profiles, refresh, revenue, risk, star,
+)
 from revcycle.plans.models import RevenueModels
 from revcycle.session import ensure_checkpoint_dir
 from revcycle.sources import inbound
@@ -387,3 +389,59 @@ def stream_denials_by_week(spark: SparkSession, root: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, root: str) -> DataFrame:
     return current_state.load_monitor(spark, raw_path(root, "claims_and_billing"),
                                       _scratch(spark, "stream-monitor"))
+
+
+# Risk models.  Each job returns the scores and publishes its held-out
+# evaluation as the SQL view ``<model>_evaluation``.
+
+def _scored(result, model: str) -> DataFrame:
+    result.report(model).createOrReplaceTempView(f"{model}_evaluation")
+    return result.scores
+
+
+def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    m = models(spark, root)
+    result = risk.denial_risk_model(m["stg_claims_billing"], m["stg_encounters"],
+                                    m["stg_diagnoses"], m["stg_procedures"], m["stg_patients"])
+    return _scored(result, "denial_risk_model")
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    m = models(spark, root)
+    result = risk.readmission_risk_model(m["stg_encounters"], m["stg_diagnoses"],
+                                         m["stg_procedures"], m["stg_patients"])
+    return _scored(result, "readmission_risk_model")
+
+
+def appeal_success_model(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    m = models(spark, root)
+    result = risk.appeal_success_model(m["stg_denials"], m["stg_claims_billing"])
+    return _scored(result, "appeal_success_model")
+
+
+# Star schema.
+
+def dim_patient(spark: SparkSession, root: str) -> DataFrame:
+    return star.dim_patient(models(spark, root)["stg_patients"])
+
+
+def dim_provider(spark: SparkSession, root: str) -> DataFrame:
+    return star.dim_provider(models(spark, root)["stg_providers"])
+
+
+def fact_claims(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return star.fact_claims(m["stg_claims_billing"], m["stg_denials"], m["stg_encounters"])
+
+
+def fact_encounters(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return star.fact_encounters(m["stg_encounters"], m["stg_diagnoses"], m["stg_procedures"])
+
+
+def fact_denials(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return star.fact_denials(m["stg_denials"], m["stg_claims_billing"])
