@@ -445,3 +445,11 @@ def fact_encounters(spark: SparkSession, root: str) -> DataFrame:
 def fact_denials(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
     return star.fact_denials(m["stg_denials"], m["stg_claims_billing"])
+
+
+def procedure_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.procedure_cost_quantiles(models(spark, root)["stg_procedures"])
+
+
+def claim_audit_sample(spark: SparkSession, root: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    return revenue.claim_audit_sample(models(spark, root)["stg_claims_billing"], rate, seed)

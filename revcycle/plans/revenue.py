@@ -255,3 +255,22 @@ def dim_payer(claims: DataFrame) -> DataFrame:
         F.min("claim_billing_date").alias("first_billing_date"),
         F.max("claim_billing_date").alias("last_billing_date"))
 
+
+
+def procedure_cost_quantiles(procedures: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 95th percentile of procedure cost per procedure code."""
+    cost = F.col("procedure_cost")
+    return (procedures.where(cost.isNotNull()).groupBy("procedure_code").agg(
+        _rows().alias("n"),
+        F.percentile_approx(cost, 0.5, accuracy).cast("decimal(18,2)").alias("median_cost"),
+        F.percentile_approx(cost, 0.95, accuracy).cast("decimal(18,2)").alias("p95_cost")))
+
+
+AUDIT_COLUMNS = ["billing_id", "claim_id", "payer_name", "claim_billing_date", "billed_amount",
+                 "paid_amount", "claim_status"]
+
+
+def claim_audit_sample(claims: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible random sample of ceil(rate * b) bills from each payer's b bills."""
+    from revcycle.operators.sampling import sample_per_group
+    return sample_per_group(claims.select(*AUDIT_COLUMNS), "payer_name", rate, seed)
