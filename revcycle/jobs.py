@@ -17,7 +17,7 @@ from revcycle.plans.models import RevenueModels
 from revcycle.session import ensure_checkpoint_dir
 from revcycle.sources import inbound
 from revcycle.sources.raw import RawTables, raw_path, read_raw
-from revcycle.sources.store import ModelStore, new_run_folder
+from revcycle.sources.store import ModelStore, ScratchTables, new_run_folder
 from revcycle.streaming import current_state
 
 
@@ -26,13 +26,12 @@ def models(spark: SparkSession, root: str) -> RevenueModels:
 
 
 def checkpointed_models(spark: SparkSession, root: str) -> RevenueModels:
-    """All fifteen models, each written once to the checkpoint folder.
+    """All fifteen models, each written once as Parquet under the checkpoint folder.
 
     Reports that read many models (the checks) then scan stored rows instead
     of recomputing the shared lineage in every branch.
     """
-    ensure_checkpoint_dir(spark)
-    return models(spark, root).materialize(lambda name, df: df.checkpoint(eager=True))
+    return models(spark, root).materialize(ScratchTables(spark, ensure_checkpoint_dir(spark)))
 
 
 # Staging tables.

@@ -7,6 +7,8 @@ the tables it needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from revcycle.plans import claims as C
@@ -19,6 +21,14 @@ CLAIM_MODELS = ("claim_payment_summary", "claim_denial_summary", "claim_cycle_ti
                 "payer_performance")
 ALL_MODELS = STAGING_MODELS + CLAIM_MODELS
 
+# Models grouped so that each level reads only models of earlier levels.
+MODEL_LEVELS = (
+    STAGING_MODELS,
+    ("claim_payment_summary", "claim_denial_summary", "claim_cycle_times", "claim_journey"),
+    ("claim_financials",),
+    ("ar_ageing", "provider_performance", "payer_performance"),
+)
+
 
 class RevenueModels:
     """Lazily built staging tables and revenue models.
@@ -40,15 +50,21 @@ class RevenueModels:
                 self._frames[name] = getattr(self, "_build_" + name)()
         return self._frames[name]
 
-    def materialize(self, store, names=ALL_MODELS) -> "RevenueModels":
-        """Replace each model by ``store(name, df)`` in dependency order.
+    def materialize(self, store, names=ALL_MODELS, threads: int = 4) -> "RevenueModels":
+        """Replace each model by ``store(name, df)``, level by level in dependency order.
 
         ``store`` writes the model somewhere durable and returns a DataFrame
-        reading it back (a checkpoint or a stored table), so later models and
-        checks read the stored rows instead of recomputing the lineage.
+        reading it back, so later models and checks read the stored rows
+        instead of recomputing the lineage.  Models of one level do not read
+        each other and are written as concurrent Spark jobs.
         """
-        for name in names:
-            self._frames[name] = store(name, self[name])
+        wanted = set(names)
+        for level in MODEL_LEVELS:
+            todo = [n for n in level if n in wanted]
+            built = {n: self[n] for n in todo}
+            with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+                stored = dict(zip(todo, pool.map(lambda n: store(n, built[n]), todo)))
+            self._frames.update(stored)
         return self
 
     def _build_primary_diagnosis(self):

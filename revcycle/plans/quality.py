@@ -126,45 +126,62 @@ def negative_procedure_costs(procedures: DataFrame) -> DataFrame:
         "procedure_id", "encounter_id", "procedure_code", "procedure_cost")
 
 
-def _graded(model, column, check, severity, failures_df):
-    failures = F.col("failures").cast("bigint")
-    status = F.when(failures == 0, F.lit("pass")).otherwise(
+def _status(failures, severity):
+    return F.when(failures == 0, F.lit("pass")).otherwise(
         F.lit("warn" if severity == "warn" else "fail"))
-    return failures_df.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
-        failures.alias("failures"), status.alias("status"))
+
+
+def _checks_frame(counts: DataFrame, checks) -> DataFrame:
+    """Turn one row of named counts into one graded row per check.
+
+    ``checks`` lists (count column, model, column, check name, severity).
+    """
+    rows = []
+    for count_col, model, column, check, severity in checks:
+        failures = F.col(count_col).cast("bigint")
+        rows.append(F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                             F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
+                             failures.alias("failures"),
+                             _status(failures, severity).alias("status")))
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def quality_report(models) -> DataFrame:
     """All 48 declared checks, graded pass, warn or fail.
 
     ``failures`` counts offending distinct values for unique and
-    accepted_values checks and offending rows otherwise.
+    accepted_values checks and offending rows otherwise.  Each model is read
+    once for its key checks (one aggregation by key gives both the repeated
+    values and the NULL rows) and once for its other column checks; each
+    relationship is one anti join.
     """
-    warn_columns = {(m, c) for m, c, _, sev in ACCEPTED_VALUES if sev == "warn"}
-    rows = []
+    frames = []
     for m, k in MODEL_KEYS.items():
-        dup = checks.check_unique(models[m], k).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_graded(m, k, "unique", "error", dup))
-    nulls = null_required_values(models)
-    for m, c in not_null_columns():
-        n = nulls.where((F.col("model") == m) & (F.col("column_name") == c)) \
-            .select(F.col("null_rows").alias("failures"))
-        rows.append(_graded(m, c, "not_null", "error", n))
+        per_key = models[m].groupBy(F.col(k).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+        counts = per_key.agg(
+            F.count_if(F.col("__k").isNotNull() & (F.col("__n") > 1)).alias("dup"),
+            F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__n"))), F.lit(0)).alias("nul"))
+        frames.append(_checks_frame(counts, [("dup", m, k, "unique", "error"),
+                                             ("nul", m, k, "not_null", "error")]))
+    column_checks: dict[str, list] = {}
+    for m, c in EXTRA_NOT_NULL:
+        column_checks.setdefault(m, []).append(
+            (F.count_if(F.col(c).isNull()), m, c, "not_null", "error"))
     for m, c, values, severity in ACCEPTED_VALUES:
-        bad = checks.check_accepted_values(models[m], c, values).agg(
-            F.count(F.lit(1)).alias("failures"))
-        rows.append(_graded(m, c, "accepted_values",
-                            "warn" if (m, c) in warn_columns else "error", bad))
-    for child, col, parent, field in RELATIONSHIPS:
-        bad = checks.check_relationships(models[child], col, models[parent], field).agg(
-            F.count(F.lit(1)).alias("failures"))
-        rows.append(_graded(child, col, "relationships", "error", bad))
+        bad = F.col(c).isNotNull() & ~F.col(c).isin(*values)
+        column_checks.setdefault(m, []).append(
+            (F.count_distinct(F.when(bad, F.col(c))), m, c, "accepted_values", severity))
     for m, c, low, severity in ACCEPTED_RANGES:
-        bad = checks.check_accepted_range(models[m], c, low).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_graded(m, c, "accepted_range", severity, bad))
-    return _union(rows)
+        column_checks.setdefault(m, []).append(
+            (F.count_if(F.col(c) < F.lit(low)), m, c, "accepted_range", severity))
+    for m, items in column_checks.items():
+        counts = models[m].agg(*[expr.alias(f"c{i}") for i, (expr, *_) in enumerate(items)])
+        frames.append(_checks_frame(counts, [(f"c{i}", *rest) for i, (_, *rest) in enumerate(items)]))
+    for child, col, parent, field in RELATIONSHIPS:
+        counts = checks.check_relationships(models[child], col, models[parent], field).agg(
+            F.count(F.lit(1)).alias("orphans"))
+        frames.append(_checks_frame(counts, [("orphans", child, col, "relationships", "error")]))
+    return _union(frames)
 
 
 def claim_fanout_guard(claims: DataFrame, denials: DataFrame, encounters: DataFrame) -> DataFrame:

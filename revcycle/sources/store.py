@@ -108,3 +108,21 @@ class ModelStore:
     def publish(self, model: str, df: DataFrame) -> None:
         df.createOrReplaceTempView(f"{self.namespace}_{model}")
         df.createOrReplaceTempView(model)
+
+
+class ScratchTables:
+    """Parquet copies of intermediate results, written once per run to cut lineage.
+
+    The copies live in a new folder under the session's checkpoint folder (a
+    shared file system on a cluster), are columnar, and are read back with
+    column pruning, unlike row-format RDD checkpoints.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint_root: str, prefix: str = "tables"):
+        self.spark = spark
+        self.root = new_run_folder(checkpoint_root, prefix)
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
