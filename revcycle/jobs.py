@@ -393,6 +393,10 @@ def stream_load_monitor(spark: SparkSession, root: str) -> DataFrame:
 # Risk models.  Each job returns the scores and publishes its held-out
 # evaluation as the SQL view ``<model>_evaluation``.
 
+def _scratch_tables(spark: SparkSession) -> ScratchTables:
+    return ScratchTables(spark, ensure_checkpoint_dir(spark))
+
+
 def _scored(result, model: str) -> DataFrame:
     result.report(model).createOrReplaceTempView(f"{model}_evaluation")
     return result.scores
@@ -402,7 +406,8 @@ def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     m = models(spark, root)
     result = risk.denial_risk_model(m["stg_claims_billing"], m["stg_encounters"],
-                                    m["stg_diagnoses"], m["stg_procedures"], m["stg_patients"])
+                                    m["stg_diagnoses"], m["stg_procedures"], m["stg_patients"],
+                                    store=_scratch_tables(spark))
     return _scored(result, "denial_risk_model")
 
 
@@ -410,14 +415,16 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     m = models(spark, root)
     result = risk.readmission_risk_model(m["stg_encounters"], m["stg_diagnoses"],
-                                         m["stg_procedures"], m["stg_patients"])
+                                         m["stg_procedures"], m["stg_patients"],
+                                         store=_scratch_tables(spark))
     return _scored(result, "readmission_risk_model")
 
 
 def appeal_success_model(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     m = models(spark, root)
-    result = risk.appeal_success_model(m["stg_denials"], m["stg_claims_billing"])
+    result = risk.appeal_success_model(m["stg_denials"], m["stg_claims_billing"],
+                                       store=_scratch_tables(spark))
     return _scored(result, "appeal_success_model")
 
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,30 +43,63 @@ def _norm(c):
 
 def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str, cutoff: str,
                   categorical: list[str], numeric: list[str], probability_col: str,
-                  max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> RiskScores:
-    """Train on rows dated before ``cutoff`` with a label; score every row dated on or after it."""
+                  encoded: list[str] = (), max_iter: int = 30, max_depth: int = 4,
+                  seed: int = 7, smoothing: float = 20.0, store=None,
+                  learner: str = "gbt") -> RiskScores:
+    """Train on labelled rows dated before ``cutoff``; score every row dated on or after it.
+
+    ``categorical`` columns are indexed as categories; ``encoded`` columns
+    (many distinct values, such as provider or diagnosis code) become the
+    smoothed label rate of their value among the training rows only, so no
+    held-out label leaks into the features.  ``store`` (name, df) -> df, if
+    given, writes the feature table once so training, scoring and
+    evaluation do not recompute the feature joins.
+    """
     before = F.col(date_col) < F.lit(cutoff).cast("date")
     after = F.col(date_col) >= F.lit(cutoff).cast("date")
-    prepared = frame.select(
+    base = frame.select(
         id_col, date_col, F.col(label_col).cast("double").alias("label"),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("<none>")).alias(f"cat_{c}") for c in categorical],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("<none>")).alias(f"cat_{c}")
+          for c in list(categorical) + list(encoded)],
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"num_{c}") for c in numeric],
-        *[F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in numeric])
-    train = prepared.where(before & F.col("label").isNotNull())
-    score = prepared.where(after)
+        *[F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in numeric],
+        before.alias("__train"), after.alias("__score"))
+    training = base.where(F.col("__train") & F.col("label").isNotNull())
+    prior = training.agg(F.avg("label").alias("p"))
+    for c in encoded:
+        # One row per distinct value of the column: bounded by its code list.
+        rates = (training.groupBy(f"cat_{c}").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+                 .crossJoin(F.broadcast(prior))
+                 .select(f"cat_{c}", ((F.col("s") + F.lit(smoothing) * F.col("p"))
+                                      / (F.col("n") + F.lit(smoothing))).alias(f"rate_{c}")))
+        base = (base.join(rates, f"cat_{c}", "left").crossJoin(F.broadcast(prior))
+                .withColumn(f"rate_{c}", F.coalesce(f"rate_{c}", "p")).drop("p"))
+    if store is not None:
+        base = store(f"{probability_col}_features", base)
+    train = base.where(F.col("__train") & F.col("label").isNotNull())
+    score = base.where(F.col("__score"))
     indexers = [StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep")
                 for c in categorical]
-    features = ([f"idx_{c}" for c in categorical] + [f"num_{c}" for c in numeric]
-                + [f"missing_{c}" for c in numeric])
+    if learner == "logistic":
+        # One-hot categories and log-scaled counts for a linear model.
+        encoders = [OneHotEncoder(inputCols=[f"idx_{c}" for c in categorical],
+                                  outputCols=[f"hot_{c}" for c in categorical])] if categorical else []
+        cat_features = [f"hot_{c}" for c in categorical]
+        classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
+                                        regParam=0.01, elasticNetParam=0.0)
+    else:
+        encoders, cat_features = [], [f"idx_{c}" for c in categorical]
+        classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter,
+                                   maxDepth=max_depth, maxBins=64, seed=seed, stepSize=0.1,
+                                   subsamplingRate=0.8)
+    features = (cat_features + [f"rate_{c}" for c in encoded]
+                + [f"num_{c}" for c in numeric] + [f"missing_{c}" for c in numeric])
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, maxBins=256, seed=seed, stepSize=0.1,
-                        subsamplingRate=0.8)
-    model = Pipeline(stages=indexers + [assembler, gbt]).fit(train)
+    model = Pipeline(stages=indexers + encoders + [assembler, classifier]).fit(train)
     scored = model.transform(score).select(
         id_col, "label", vector_to_array("probability")[1].alias(probability_col))
-    scored = scored.checkpoint() if SparkSession.getActiveSession().sparkContext.getCheckpointDir() \
-        else scored
+    if store is not None:
+        scored = store(f"{probability_col}_scores", scored)
     labelled = scored.where(F.col("label").isNotNull())
     auc = None
     if labelled.select("label").distinct().count() == 2:
@@ -94,7 +127,8 @@ def encounter_facts(encounters: DataFrame, diagnoses: DataFrame, procedures: Dat
     w = Window.partitionBy("patient_id").orderBy("visit_date", "encounter_id")
     e = encounters.select(
         "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date",
-        _norm("visit_type").alias("visit_type"), _norm("department").alias("department"),
+        _norm("visit_type").alias("visit_type"),
+        F.upper(F.regexp_replace("department", r"^\s+|\s+$", "")).alias("department"),
         _norm("admission_type").alias("admission_type"), "length_of_stay_days",
         "encounter_status", "is_readmitted",
         F.datediff("discharge_date", "visit_date").alias("stay_days"),
@@ -107,7 +141,8 @@ def encounter_facts(encounters: DataFrame, diagnoses: DataFrame, procedures: Dat
 
 def denial_risk_model(claims: DataFrame, encounters: DataFrame, diagnoses: DataFrame,
                       procedures: DataFrame, patients: DataFrame,
-                      cutoff: str = DEFAULT_CUTOFF) -> RiskScores:
+                      cutoff: str = DEFAULT_CUTOFF, store=None,
+                      learner: str = "logistic") -> RiskScores:
     """Probability that a bill is denied, from facts known at billing.
 
     Labelled bills are those with status PAID or DENIED; the claim status,
@@ -118,42 +153,49 @@ def denial_risk_model(claims: DataFrame, encounters: DataFrame, diagnoses: DataF
     facts = facts.dropDuplicates(["encounter_id"])
     status = F.col("claim_status")
     bills = claims.select(
-        "billing_id", "encounter_id", "payer_name", "claim_billing_date", "billed_amount",
+        "billing_id", "encounter_id", "claim_billing_date", "billed_amount",
+        F.upper(F.regexp_replace("payer_name", r"^\s+|\s+$", "")).alias("payer_name"),
         F.when(status == "DENIED", 1).when(status == "PAID", 0).alias("denied"),
         F.log1p(F.greatest(F.col("billed_amount").cast("double"), F.lit(0.0))).alias("log_billed"),
         F.dayofweek("claim_billing_date").alias("billing_dow"),
         F.dayofmonth("claim_billing_date").alias("billing_dom"))
-    frame = bills.join(facts.drop("is_readmitted"), "encounter_id", "left").withColumn(
-        "days_visit_to_billing", F.datediff("claim_billing_date", "visit_date"))
+    lag = F.datediff("claim_billing_date", "visit_date")
+    frame = bills.join(facts.drop("is_readmitted"), "encounter_id", "left").select(
+        "*", lag.alias("days_visit_to_billing"),
+        # Billing more than 30 days after the visit misses common timely-filing windows.
+        (lag > 30).cast("int").alias("late_billing"),
+        # A bill whose encounter carries no diagnosis cannot justify its charges.
+        (F.coalesce("diagnosis_count", F.lit(0)) == 0).cast("int").alias("no_diagnosis"))
     return fit_and_score(
         frame, "billing_id", "denied", "claim_billing_date", cutoff,
-        categorical=["payer_name", "visit_type", "department", "admission_type", "gender",
-                     "insurance_type", "encounter_status"],
-        numeric=["log_billed", "billing_dow", "billing_dom", "days_visit_to_billing",
-                 "length_of_stay_days", "stay_days", "diagnosis_count", "chronic_count",
-                 "primary_count", "procedure_count", "procedure_cost", "max_procedure_cost",
-                 "age", "prior_visits"],
-        probability_col="denial_probability")
+        categorical=["visit_type", "admission_type", "gender", "insurance_type"],
+        encoded=["payer_name", "department", "provider_id", "primary_code"],
+        numeric=["log_billed", "days_visit_to_billing", "late_billing", "no_diagnosis",
+                 "length_of_stay_days", "diagnosis_count", "chronic_count",
+                 "procedure_count", "procedure_cost", "age", "prior_visits"],
+        probability_col="denial_probability", store=store, learner=learner)
 
 
 def readmission_risk_model(encounters: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
-                           patients: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> RiskScores:
+                           patients: DataFrame, cutoff: str = DEFAULT_CUTOFF,
+                           store=None, learner: str = "logistic") -> RiskScores:
     """Probability that an encounter ends in readmission, from visit, diagnosis,
     procedure and patient facts (never the readmission flag itself)."""
     facts = encounter_facts(encounters, diagnoses, procedures, patients).withColumn(
         "readmitted", F.col("is_readmitted").cast("int"))
     return fit_and_score(
         facts, "encounter_id", "readmitted", "visit_date", cutoff,
-        categorical=["visit_type", "department", "admission_type", "gender", "insurance_type",
+        categorical=["visit_type", "admission_type", "gender", "insurance_type",
                      "encounter_status"],
+        encoded=["department", "provider_id", "primary_code"],
         numeric=["length_of_stay_days", "stay_days", "diagnosis_count", "chronic_count",
                  "primary_count", "procedure_count", "procedure_cost", "max_procedure_cost",
                  "age", "prior_visits", "days_since_last_visit", "reason_length"],
-        probability_col="readmission_probability")
+        probability_col="readmission_probability", store=store, learner=learner)
 
 
 def appeal_success_model(denials: DataFrame, claims: DataFrame,
-                         cutoff: str = DEFAULT_CUTOFF) -> RiskScores:
+                         cutoff: str = DEFAULT_CUTOFF, store=None) -> RiskScores:
     """Probability that a filed appeal is approved, to rank pending appeal work.
 
     Trained on filed appeals resolved as APPROVED or DENIED with a denial date
@@ -175,6 +217,6 @@ def appeal_success_model(denials: DataFrame, claims: DataFrame,
         "denied_share", F.try_divide(F.col("denied_amount"), F.col("claim_billed")))
     return fit_and_score(
         frame, "denial_id", "approved", "denial_date", cutoff,
-        categorical=["denial_reason_code", "payer_name"],
+        categorical=[], encoded=["denial_reason_code", "payer_name"],
         numeric=["denied_amount", "claim_billed", "claim_bills", "denied_share", "denial_dow"],
-        probability_col="approval_probability", max_iter=30, max_depth=4)
+        probability_col="approval_probability", max_iter=20, max_depth=3, store=store)
