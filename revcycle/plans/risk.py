@@ -17,9 +17,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.operators.ordered import with_previous
+
 DEFAULT_CUTOFF = "2025-03-01"
 
 
@@ -124,16 +126,23 @@ def encounter_facts(encounters: DataFrame, diagnoses: DataFrame, procedures: Dat
     pt = (patients.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.max("age").alias("age"), F.max("gender").alias("gender"),
         F.max("insurance_type").alias("insurance_type")))
-    w = Window.partitionBy("patient_id").orderBy("visit_date", "encounter_id")
-    e = encounters.select(
+    # Each encounter's place in its patient's visit history, without gathering
+    # a patient's visits in one task.
+    known = F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull()
+    history = with_previous(encounters.where(known), "patient_id",
+                            ["visit_date", "encounter_id", "_loaded_at", "_source_file"],
+                            carry=["visit_date"], position=True)
+    history = history.select("*", (F.col("position") - 1).alias("prior_visits"),
+                             F.datediff("visit_date", "prev_visit_date").alias("days_since_last_visit"))
+    unknown = encounters.where(~known)
+    e = history.unionByName(unknown, allowMissingColumns=True).select(
         "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date",
         _norm("visit_type").alias("visit_type"),
         F.upper(F.regexp_replace("department", r"^\s+|\s+$", "")).alias("department"),
         _norm("admission_type").alias("admission_type"), "length_of_stay_days",
         "encounter_status", "is_readmitted",
         F.datediff("discharge_date", "visit_date").alias("stay_days"),
-        (F.row_number().over(w) - 1).alias("prior_visits"),
-        F.datediff("visit_date", F.lag("visit_date").over(w)).alias("days_since_last_visit"),
+        "prior_visits", "days_since_last_visit",
         F.length("reason_for_visit").alias("reason_length"))
     return (e.join(dx, "encounter_id", "left").join(px, "encounter_id", "left")
             .join(pt, "patient_id", "left"))

@@ -22,11 +22,12 @@ def _hot_rows(spark, n=4000):
 
 def test_with_previous_matches_lag_window(spark):
     df = _hot_rows(spark)
-    got = with_previous(df, "grp", ["t", "v"], carry=["v"], partitions=16)
+    got = with_previous(df, "grp", ["t", "v"], carry=["v"], partitions=16, position=True)
     w = Window.partitionBy("grp").orderBy(F.col("t").asc_nulls_last(), F.col("v").asc_nulls_last())
     expected = df.select("grp", "t", "v", F.lag("v").over(w).alias("prev_v"),
-                         F.lag(F.lit(1)).over(w).isNotNull().alias("prev_exists"))
-    cols = ["grp", "t", "v", "prev_v", "prev_exists"]
+                         F.lag(F.lit(1)).over(w).isNotNull().alias("prev_exists"),
+                         F.row_number().over(w).alias("position"))
+    cols = ["grp", "t", "v", "prev_v", "prev_exists", "position"]
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == \
         Counter(tuple(r) for r in expected.select(*cols).collect())
 
