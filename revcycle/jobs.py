@@ -459,3 +459,13 @@ def procedure_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_audit_sample(spark: SparkSession, root: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
     return revenue.claim_audit_sample(models(spark, root)["stg_claims_billing"], rate, seed)
+
+
+# Further reports.
+
+def denial_rate_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.denial_rate_by_week(models(spark, root)["stg_claims_billing"])
+
+
+def parse_failures_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return raw_profiles.parse_failures_by_file(RawTables(spark, root))

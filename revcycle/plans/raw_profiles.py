@@ -146,3 +146,23 @@ def patient_scd2_history(raw_patients: DataFrame) -> DataFrame:
     return kept.select("patient_id", *SCD2_TRACKED, F.col("_loaded_at").alias("valid_from"),
                        valid_to.alias("valid_to")) \
         .withColumn("is_current", F.col("valid_to").isNull())
+
+
+def parse_failures_by_file(raw_tables) -> DataFrame:
+    """Per raw table and delivered file: rows, values the staging parsers reject, and rows with any.
+
+    Points at the deliveries that carry malformed dates, numbers, money or
+    flags, so they can be sent back to the source before they reach reports.
+    """
+    frames = []
+    for spec in schemas.TABLES:
+        failed = [(parse.clean_text(F.col(c.raw)).isNotNull() & clean_column(c).isNull()).cast("int")
+                  for c in spec.typed_columns()]
+        total = reduce(lambda a, b: a + b, failed)
+        frames.append(raw_tables[spec.raw_table].select("_source_file", total.alias("__bad"))
+                      .groupBy("_source_file").agg(
+                          F.count(F.lit(1)).alias("rows"),
+                          F.sum("__bad").cast("bigint").alias("failed_values"),
+                          F.count_if(F.col("__bad") > 0).alias("rows_with_failures"))
+                      .select(F.lit(spec.raw_table).alias("table_name"), "*"))
+    return _union(frames)

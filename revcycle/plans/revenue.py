@@ -274,3 +274,18 @@ def claim_audit_sample(claims: DataFrame, rate: float = 0.01, seed: int = 42) ->
     """A reproducible random sample of ceil(rate * b) bills from each payer's b bills."""
     from revcycle.operators.sampling import sample_per_group
     return sample_per_group(claims.select(*AUDIT_COLUMNS), "payer_name", rate, seed)
+
+
+def denial_rate_by_week(claims: DataFrame) -> DataFrame:
+    """Weekly denial rate per payer: denied bills among bills with a PAID or DENIED status.
+
+    Weeks start on Monday of the billing date; bills without a billing date
+    are left out.
+    """
+    dated = claims.where(F.col("claim_billing_date").isNotNull())
+    week = F.date_trunc("week", "claim_billing_date").cast("date").alias("week_start")
+    agg = dated.groupBy(week, "payer_name").agg(
+        _rows().alias("bills"),
+        F.count_if(F.col("claim_status").isin(PAID, DENIED)).alias("decided_bills"),
+        F.count_if(F.col("claim_status") == DENIED).alias("denied_bills"))
+    return agg.select("*", rounded_ratio("denied_bills", "decided_bills").alias("denial_rate"))

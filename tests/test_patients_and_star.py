@@ -96,3 +96,15 @@ def test_star_schema_grains(spark):
 def test_dim_date_is_gapless(spark):
     days = [r["calendar_date"] for r in jobs.dim_date(spark, data_dir("sf0.001")).orderBy("calendar_date").collect()]
     assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+
+
+def test_parse_failures_by_file_add_up_to_the_table_profile(spark):
+    root = data_dir("odd")
+    per_file = jobs.parse_failures_by_file(spark, root).groupBy("table_name").agg(
+        F.sum("failed_values").alias("failed"), F.sum("rows").alias("rows")).collect()
+    per_table = jobs.parse_failure_profile(spark, root).groupBy("table_name").agg(
+        F.sum("failed").alias("failed")).collect()
+    freshness = {r["table_name"]: r["row_count"] for r in jobs.raw_source_freshness(spark, root).collect()}
+    assert {r["table_name"]: r["failed"] for r in per_file} == \
+        {r["table_name"]: r["failed"] for r in per_table}
+    assert {r["table_name"]: r["rows"] for r in per_file} == freshness
