@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # skew splitting, and ANSI mode left as Spark ships it (the library only uses
-# the try_ forms of casts and division, so it is correct either way).
+# the try_ forms of casts and division, so it is correct either way).  Python
+# call-site capture for error messages is off: it inspects the Python stack on
+# every column expression and triples the time to build the larger plans.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revcycle import schemas
 from revcycle.functions.parse import null_tokens
+from revcycle.sources.raw import with_lineage
 from revcycle.sources.inbound import (BOM, DEFAULT_LOADED_AT, LandingLoad, expected_columns,
                                       split_record, table_of)
 
@@ -33,9 +34,9 @@ def csv_scan(spark: SparkSession, paths, spec: schemas.TableSpec,
           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
           .option("mode", "FAILFAST").option("multiLine", multi_line).option("encoding", "UTF-8")
           .csv(paths))
-    return df.select(*[null_tokens(F.col(c)).alias(c) for c in spec.raw_columns],
-                     F.col("_metadata.file_name").alias("_source_file"),
-                     F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+    rows = df.select(*[null_tokens(F.col(c)).alias(c) for c in spec.raw_columns],
+                     F.col("_metadata.file_name").alias("__file"))
+    return with_lineage(rows, loaded_at, source_file="__file").drop("__file")
 
 
 def file_header_audit(spark: SparkSession, paths) -> DataFrame:

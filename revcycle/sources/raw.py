@@ -8,6 +8,7 @@ delivered, followed by ``_source_file`` and ``_loaded_at``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcycle import schemas
 
@@ -23,6 +24,17 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(raw_path(root, table))
 
 
+def with_lineage(df: DataFrame, loaded_at: str, source_file=None) -> DataFrame:
+    """Add ``_source_file`` and ``_loaded_at`` to rows read from delivered files.
+
+    The file name comes from the scan's file metadata unless a column is given;
+    the load time is one literal per load, so a test or a rerun can fix it.
+    """
+    source = F.col("_metadata.file_name") if source_file is None else F.col(source_file)
+    return df.select("*", source.alias("_source_file"),
+                     F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+
+
 class RawTables:
     """Lazily opened landing tables under one root folder."""
 

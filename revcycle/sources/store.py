@@ -90,10 +90,11 @@ class VersionedTable:
 class ModelStore:
     """Stores models as Parquet tables in a dev or prod namespace and exposes them to SQL.
 
-    Each refresh writes every model to a new run folder and then points the SQL
-    view ``<namespace>_<model>`` (and a plain ``<model>`` view) at it, so a
-    rerun replaces what readers see without appending to or deleting earlier
-    output.
+    Each refresh writes every model to a new run folder, then re-points the
+    catalog table ``revcycle_<namespace>.<model>`` (an external table, so
+    dropping its old definition never deletes data) and the session views
+    ``<namespace>_<model>`` and ``<model>`` at it.  A rerun therefore replaces
+    what readers see without appending to or deleting earlier output.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "dev"):
@@ -113,7 +114,15 @@ class ModelStore:
         self.publish(model, stored)
         return stored
 
+    @property
+    def database(self) -> str:
+        return f"revcycle_{self.namespace}"
+
     def publish(self, model: str, df: DataFrame) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{model}")
+        self.spark.sql(f"CREATE TABLE {self.database}.{model} USING parquet "
+                       f"LOCATION '{self.path(model)}'")
         df.createOrReplaceTempView(f"{self.namespace}_{model}")
         df.createOrReplaceTempView(model)
 

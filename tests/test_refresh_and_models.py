@@ -51,3 +51,13 @@ def test_risk_models_meet_heldout_quality(spark):
     readmit = risk.readmission_risk_model(m["stg_encounters"], m["stg_diagnoses"],
                                           m["stg_procedures"], m["stg_patients"], store=store)
     assert readmit.heldout_auc >= 0.64
+
+
+def test_stored_models_are_catalog_tables(spark):
+    root = data_dir("sf0.001")
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="catalog-"), "prod")
+    refresh.staging_refresh(spark, RawTables(spark, root), store)
+    assert spark.table("revcycle_prod.stg_denials").count() == jobs.stg_denials(spark, root).count()
+    again = ModelStore(spark, tempfile.mkdtemp(prefix="catalog-"), "prod")
+    refresh.staging_refresh(spark, RawTables(spark, root), again)
+    assert spark.table("revcycle_prod.stg_denials").count() == jobs.stg_denials(spark, root).count()
