@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="revcycle-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="revcycle-warehouse-")
+    session = build_session("local[4]", app_name="revcycle-tests", shuffle_partitions=8,
+                            extra_conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
