@@ -60,6 +60,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system; "
+                             "checkpoints and intermediate tables are written there")
         root = tempfile.mkdtemp(prefix="revcycle-ckpt-", dir=os.environ.get("TMPDIR"))
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
