@@ -469,3 +469,14 @@ def denial_rate_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_failures_by_file(spark: SparkSession, root: str) -> DataFrame:
     return raw_profiles.parse_failures_by_file(RawTables(spark, root))
+
+
+def denials_by_department(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return revenue.denials_by_department(m["stg_denials"], m["stg_claims_billing"], m["stg_encounters"])
+
+
+def unbilled_encounter_ageing(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return clinical.unbilled_encounter_ageing(m["stg_encounters"], m["stg_procedures"],
+                                              m["stg_claims_billing"])

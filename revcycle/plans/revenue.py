@@ -289,3 +289,23 @@ def denial_rate_by_week(claims: DataFrame) -> DataFrame:
         F.count_if(F.col("claim_status").isin(PAID, DENIED)).alias("decided_bills"),
         F.count_if(F.col("claim_status") == DENIED).alias("denied_bills"))
     return agg.select("*", rounded_ratio("denied_bills", "decided_bills").alias("denial_rate"))
+
+
+def denials_by_department(denials: DataFrame, claims: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Denials and denied money per clinical department and denial reason.
+
+    A denial counts once for each distinct department among the encounters
+    of its claim's bills; a denial with no such department counts once under
+    a NULL department.  Distinct (claim, department) pairs are formed before
+    the join, so a claim billed many times does not multiply its denials.
+    """
+    departments = (claims.where(F.col("claim_id").isNotNull() & F.col("encounter_id").isNotNull())
+                   .select("claim_id", "encounter_id")
+                   .join(encounters.where(F.col("encounter_id").isNotNull())
+                         .select("encounter_id", "department"), "encounter_id")
+                   .where(F.col("department").isNotNull())
+                   .select("claim_id", "department").distinct())
+    return (left_join_skip_null_keys(denials, departments, "claim_id")
+            .groupBy("department", "denial_reason_code").agg(
+                _rows().alias("denials"),
+                money_sum("denied_amount").cast("decimal(28,2)").alias("denied_total")))
