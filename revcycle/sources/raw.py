@@ -35,6 +35,25 @@ def with_lineage(df: DataFrame, loaded_at: str, source_file=None) -> DataFrame:
                      F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
 
 
+def append_raw(df: DataFrame, target: str) -> int:
+    """Append rows to a raw landing table folder and return how many were written.
+
+    The rows are counted while they are written (an observed metric of the
+    write itself), so a malformed record that fails the scan fails the write
+    too, and nothing of that write becomes visible.
+    """
+    from pyspark.sql import Observation
+    written = Observation("append_raw")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    return int(written.get["rows"])
+
+
+def publish_views(frames: dict[str, DataFrame], prefix: str = "") -> None:
+    """Expose each DataFrame to SQL as a session view named ``prefix + name``."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(prefix + name)
+
+
 class RawTables:
     """Lazily opened landing tables under one root folder."""
 

@@ -127,3 +127,13 @@ def test_csv_directory_load(spark):
     assert rows[0]["denial_reason_description"] == "Charge, exceeds fee"
     assert rows[1]["denial_reason_code"] is None and rows[1]["_source_file"] == "denials_20250101.csv"
     assert rows[0]["_loaded_at"] is not None
+
+
+def test_append_raw_counts_rows_and_publish_views(spark):
+    from revcycle.sources.raw import append_raw, publish_views
+    target = tempfile.mkdtemp(prefix="append-") + "/denials"
+    raw = spark.read.parquet(data_dir("sf0.001") + "/denials.parquet")
+    assert append_raw(raw, target) == raw.count()
+    assert append_raw(raw, target) == raw.count()
+    publish_views({"landed_denials": spark.read.parquet(target)})
+    assert spark.sql("SELECT count(*) FROM landed_denials").collect()[0][0] == 2 * raw.count()
