@@ -57,3 +57,14 @@ def test_detector_sees_an_unpartitioned_window(spark):
     staged = jobs.stg_claims_billing(spark, data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "windowspecdefinition(" in staged and unpartitioned_windows(staged) == []
+
+
+def test_scans_read_only_needed_columns(spark):
+    root = data_dir("sf0.001")
+    freshness = jobs.raw_source_freshness(spark, root)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema: ", 1)[1].split(",", 2)[:2]
+               for line in freshness.splitlines() if "ReadSchema: " in line]
+    assert schemas and all(s[0].startswith("struct<_source_file:string") for s in schemas)
+    assert all("_loaded_at:timestamp_ntz>" in ",".join(s) for s in schemas)
+    variants = jobs.payer_name_variants(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<insurance_provider:string>" in variants
