@@ -204,7 +204,8 @@ def readmission_risk_model(encounters: DataFrame, diagnoses: DataFrame, procedur
 
 
 def appeal_success_model(denials: DataFrame, claims: DataFrame,
-                         cutoff: str = DEFAULT_CUTOFF, store=None) -> RiskScores:
+                         cutoff: str = DEFAULT_CUTOFF, store=None,
+                         learner: str = "logistic") -> RiskScores:
     """Probability that a filed appeal is approved, to rank pending appeal work.
 
     Trained on filed appeals resolved as APPROVED or DENIED with a denial date
@@ -228,4 +229,5 @@ def appeal_success_model(denials: DataFrame, claims: DataFrame,
         frame, "denial_id", "approved", "denial_date", cutoff,
         categorical=[], encoded=["denial_reason_code", "payer_name"],
         numeric=["denied_amount", "claim_billed", "claim_bills", "denied_share", "denial_dow"],
-        probability_col="approval_probability", max_iter=20, max_depth=3, store=store)
+        probability_col="approval_probability", max_iter=20, max_depth=3, store=store,
+        learner=learner)
