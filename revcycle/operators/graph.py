@@ -1,11 +1,11 @@
-"""Connected components of a bipartite graph of records and shared identifiers.
-
-Minimum-label propagation: every record starts with its own id as label; each
-round, an identifier takes the smallest label among its records and each
-record the smallest label among its identifiers.  The number of rounds is
-bounded by the longest chain of links, not by the data size.  Each round is
-two aggregations and two joins, all partial and shuffled by key; the labels
-are checkpointed every round so the plan never grows with the round count.
+"""Connected components by randomised contraction.
+
+Every round, each node joins the neighbour (or itself) that ranks first in a
+random order drawn for the round, and the graph shrinks to the nodes that were
+joined.  A constant share of the nodes goes each round, so the number of rounds
+grows with the logarithm of the graph, whatever its shape: long chains and huge
+stars take as few rounds as small groups.  Each round is an aggregation and
+joins on node ids; its result is written to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,8 +14,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(links: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """Label the nodes of an undirected graph: (node, component).
+
+    `edges` holds pairs of ids of one type; repeated pairs, self-links and
+    pairs with a NULL do no harm.  A component is named by its smallest node.
+    """
+    one_way = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
+    links = one_way.unionAll(one_way.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    steps: list[DataFrame] = []
+    while links.where("u <> v").limit(1).count():
+        rank = F.struct(F.xxhash64(F.lit(len(steps)), "v"), "v")
+        own = F.struct(F.xxhash64(F.lit(len(steps)), "u"), "u")
+        step = (links.groupBy("u").agg(F.min(rank)["v"].alias("best"), F.min(rank).alias("rank"))
+                .select("u", F.when(own < F.col("rank"), F.col("u")).otherwise(F.col("best")).alias("head"))
+                .checkpoint())
+        steps.append(step)
+        links = (links.where("u <> v").join(step, "u").select(F.col("head").alias("from"), "v")
+                 .join(step.withColumnRenamed("u", "v"), "v")
+                 .select(F.col("from").alias("u"), F.col("head").alias("v")).where("u <> v").distinct().checkpoint())
+    if not steps:
+        return links.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    labels = steps.pop()
+    while steps:
+        later = labels.select(F.col("u").alias("head"), F.col("head").alias("last"))
+        labels = (steps.pop().join(later, "head", "left")
+                  .select("u", F.coalesce("last", "head").alias("head")).checkpoint())
+    names = labels.groupBy("head").agg(F.min("u").alias("component"))
+    return labels.join(names, "head").select(F.col("u").alias("node"), "component")
+
+
+def token_components(links: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """Label each node with the smallest node id reachable through shared tokens.
 
     ``links`` holds (node, token) pairs; nodes without tokens are not in it and
@@ -23,20 +52,6 @@ def min_label_components(links: DataFrame, node: str = "node", token: str = "tok
     (node, component) for every node of ``links``.
     """
     pairs = links.select(F.col(node).alias("node"), F.col(token).alias("token")).distinct()
-    pairs = pairs.checkpoint()
-    labels = pairs.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        token_label = (pairs.join(labels, "node").groupBy("token")
-                       .agg(F.min("label").alias("token_label")))
-        proposed = (pairs.join(token_label, "token").groupBy("node")
-                    .agg(F.min("token_label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("moved")))
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    first = pairs.groupBy("token").agg(F.min("node").alias("first"))
+    found = connected_components(pairs.join(first, "token"), "node", "first")
+    return found.withColumnRenamed("node", node)
