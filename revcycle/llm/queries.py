@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import exact_dedup, mixing, sharding, warc
+from revcycle.llm import exact_dedup, mixing, near_duplicates, quality, sharding, toxicity, warc
 from revcycle.llm.storage import shared_folder
 
 
@@ -45,3 +45,18 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     merged = warc.capture_histories(warc.read_index(spark, folder))
     return merged.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                          "url_key", "captured_at", "run", "offset")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's chance of being good text."""
+    return quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def text_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's chance of being toxic."""
+    return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.8 or more."""
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
