@@ -48,15 +48,25 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document; set_id is null for an empty set."""
+    """(doc_id, n_shingles, set_id, spread) of every document.
+
+    `set_id` is null for an empty set; `spread` counts the shingles in each part
+    of the hash range.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_id(s)) for s in _sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
-                                              pa.array([i for _, i in found], pa.int64())],
-                                             ["doc_id", "n_shingles", "set_id"])
+            found = [(len(s), _set_id(s), np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=SPREAD))
+                     for s in _sets(batch.column("text"), width)]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([n for n, _, _ in found], pa.int64()),
+                     pa.array([i for _, i, _ in found], pa.int64()),
+                     pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([c for _, _, c in found]), pa.int32()),
+                                                       SPREAD).cast(pa.list_(pa.int32()))],
+                    ["doc_id", "n_shingles", "set_id", "spread"])
     id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_type}, n_shingles long, set_id long, spread array<int>")
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -107,56 +117,68 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "token long, set_id long, n int, place int")
 
 
+def _least_common(n: Column, m: Column, percent: int) -> Column:
+    """How many shingles sets of sizes n and m must share to reach the similarity."""
+    return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
+
+
+def _may_match(n: Column, place: Column, m: Column, other_place: Column, percent: int) -> Column:
+    """Length and positional filters for two sets that share the shingle at these places.
+
+    At the first shingle that two sets share, the places tell how many more
+    they can share at most.
+    """
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+            & (F.least(n - place, m - other_place) >= _least_common(n, m, percent)))
+
+
 def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The shingles of the wanted sets, and how they spread over the hash range."""
-    one_each = (sets.join(wanted.select("set_id").distinct(), "set_id", "left_semi")
-                .groupBy("set_id").agg(F.min("doc_id").alias("_id")).select("_id"))
+    """The shingles of the wanted sets: (set_id, shingles)."""
+    # Stored first, so that Spark knows whether the list is short enough to send to the texts.
+    one_each = stored(sets.join(wanted, "set_id", "left_semi").groupBy("set_id")
+                      .agg(F.min("doc_id").alias("_id")).select("_id"), "wanted-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shingles in _sets(batch.column("text"), width):
-                spread = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=SPREAD)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(shingles)], pa.int64()), pa.array([len(shingles)], pa.int32()),
-                     pa.array([spread.tolist()], pa.list_(pa.int32())), pa.array([shingles.tobytes()], pa.binary())],
-                    ["set_id", "n", "spread", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array([_set_id(shingles)], pa.int64()),
+                                                  pa.array([shingles.tobytes()], pa.binary())], ["set_id", "shingles"])
 
     texts = docs.join(one_each, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
-    return stored(texts.mapInArrow(run, "set_id long, n int, spread array<int>, shingles binary")
-                  .dropDuplicates(["set_id"]), "shingle-sets")
+    return stored(texts.mapInArrow(run, "set_id long, shingles binary"), "shingle-sets")
 
 
-def _least_common(n: Column, m: Column, percent: int) -> Column:
-    """How many shingles sets of sizes n and m must share to reach the similarity."""
-    return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity.
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets reach the similarity.
 
     The suffix filter comes first: wherever two sets put different numbers of
     shingles into a part of the hash range, they differ by at least that many.
     """
-    def side(name: str, column: str) -> DataFrame:
-        return contents.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"),
-                               F.col("n").alias(f"n_{name}"))
+    known = sets.where("set_id is not null").dropDuplicates(["set_id"])
+
+    def spread(name: str) -> DataFrame:
+        return known.select(F.col("set_id").alias(name), F.col("spread").alias(f"spread_{name}"),
+                            F.col("n_shingles").alias(f"n_{name}"))
 
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    near = (pairs.join(side("a", "spread"), "a").join(side("b", "spread"), "b")
-            .where(apart <= F.col("n_a") + F.col("n_b") - 2 * _least_common(F.col("n_a"), F.col("n_b"), percent))
-            .select("a", "b"))
+    near = stored(pairs.join(spread("a"), "a").join(spread("b"), "b")
+                  .where(apart <= F.col("n_a") + F.col("n_b") - 2 * _least_common(F.col("n_a"), F.col("n_b"), percent))
+                  .select("a", "b"), "filtered-pairs")
+    wanted = near.select(F.col("a").alias("set_id")).unionAll(near.select("b")).distinct()
+    contents = _contents(docs, sets, wanted, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+            for a, b in zip(batch.column("in_a"), batch.column("in_b")):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    return full.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long")
+    full = (near.join(contents.withColumnsRenamed({"set_id": "a", "shingles": "in_a"}), "a")
+            .join(contents.withColumnsRenamed({"set_id": "b", "shingles": "in_b"}), "b"))
+    return stored(full.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long"), "set-links")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -169,16 +191,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     sets = stored(shingle_sets(docs, width), "set-ids")
     by_token = Window.partitionBy("token").orderBy("n", "set_id")
+    row = F.struct("set_id", "n", "place")
     met = (prefixes(docs, width, percent)
-           .withColumn("before", F.lag("set_id").over(by_token)).withColumn("after", F.lead("set_id").over(by_token))
-           .where("before <> set_id or after <> set_id"))
+           .withColumn("before", F.lag(row).over(by_token)).withColumn("after", F.lead("set_id").over(by_token))
+           .where("before.set_id <> set_id or after <> set_id").drop("after"))
     met = stored(met, "shared-prefixes")
 
     # Each set is first compared with the neighbour it meets most often.
-    neighbours = (met.where("before <> set_id").groupBy(F.col("set_id").alias("a"), F.col("before").alias("b")).count()
+    neighbours = (met.where("before.set_id <> set_id")
+                  .where(_may_match(F.col("n"), F.col("place"), F.col("before.n"), F.col("before.place"), percent))
+                  .groupBy(F.col("set_id").alias("a"), F.col("before.set_id").alias("b")).count()
                   .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    contents = _contents(docs, sets, met, width)
-    links = stored(_verified(neighbours, contents, percent), "neighbour-links")
+    links = _verified(docs, sets, neighbours, width, percent)
     group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "grp"})
 
     # Then all pairs that meet and aren't in one group yet.
@@ -187,15 +211,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     apart = grouped.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x <> y")
     open_tokens = stored(grouped.join(apart.select("token"), "token", "left_semi"), "open-prefixes")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
-    size = _least_common(F.col("a.n"), F.col("b.n"), percent)
-    left_over = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.grp") < F.col("b.grp")))
-             .where((F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (left_over >= size))
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.grp") < F.col("b.grp"))
+                    & _may_match(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent))
              .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    links = links.unionAll(_verified(pairs, contents, percent))
+    links = links.unionAll(_verified(docs, sets, pairs, width, percent))
 
     group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "grp"})
-    placed = sets.join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
+    placed = sets.drop("spread").join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
     placed = stored(placed, "grouped-documents")
     names = placed.where("grp is not null").groupBy("grp").agg(F.min("doc_id").alias("component_id"))
     return placed.join(names, "grp", "left").select(
