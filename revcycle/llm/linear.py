@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revcycle.llm.hashing import text_blocks
 
@@ -145,18 +146,19 @@ def fit(sample: DataFrame, features: Features,
     return np.frombuffer(found[0]["weights"], dtype=np.float32), found[0]["bias"]
 
 
-def score_texts(docs: DataFrame, features: Features, weights: np.ndarray, bias: float,
-                threshold: float) -> DataFrame:
-    """Score every whole text: (doc_id, held_out, score, predicted)."""
+def with_score(docs: DataFrame, features: Features, weights: np.ndarray, bias: float) -> DataFrame:
+    """Add the chance of label 1 to every row as `_score`, reading whole texts."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
-    id_type = dict(docs.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = np.array([model.value[slots].sum(dtype=np.float64) for slots in features.of(batch.column("text"))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sigmoid(sums + bias), pa.float64())],
-                                             ["doc_id", "score"])
+            yield batch.append_column("_score", pa.array(sigmoid(sums + bias), pa.float64()))
 
-    scores = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, score double")
-    return scores.select("doc_id", in_test_fold().alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_score", DoubleType())]))
+
+
+def verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of rows with `_score`."""
+    return scored.select("doc_id", in_test_fold().alias("held_out"), F.col("_score").alias("score"),
+                         (F.col("_score") >= threshold).cast("int").alias("predicted"))

@@ -6,8 +6,8 @@ that order, so only these prefixes are shuffled.  Pairs that meet there pass
 length, positional and suffix filters before their sets are compared, once.
 
 Equal sets count as one.  Large groups of near copies are linked through their
-neighbours first; pairs are then only formed between groups that are still
-apart, so that no group is ever expanded into all its pairs.
+centres first; pairs are then only formed between groups that are still apart,
+so that such a group isn't expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -181,6 +181,40 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
     return stored(full.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long"), "set-links")
 
 
+def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Give each row its set's group, and keep the shingles where groups still meet."""
+    if links is None:
+        return met.withColumn("grp", F.col("set_id"))
+    group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "_grp"})
+    rows = (met.drop("grp").join(group, "set_id", "left")
+            .withColumn("grp", F.coalesce("_grp", "set_id")).drop("_grp"))
+    apart = rows.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x <> y")
+    return stored(rows.join(apart.select("token"), "token", "left_semi"), "open-prefixes")
+
+
+def _pairs_with_centres(met: DataFrame, percent: int) -> DataFrame:
+    """One pair per set at most: with the centre it meets most often.
+
+    The centre of a shingle is the set with the most shingles that others have,
+    such as the text that a group of edited copies comes from.
+    """
+    busy = met.groupBy("set_id").agg(F.count("*").alias("meets"))
+    rows = met.join(busy, "set_id")
+    centres = rows.groupBy("token").agg(F.max(F.struct("meets", "set_id", "n", "place", "grp")).alias("c"))
+    return (rows.join(centres, "token").where("grp <> c.grp")
+            .where(_may_match(F.col("n"), F.col("place"), F.col("c.n"), F.col("c.place"), percent))
+            .groupBy(F.col("set_id").alias("a"), F.col("c.set_id").alias("b")).count()
+            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+
+
+def _all_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Every pair of sets that meet in different groups."""
+    a, b = met.alias("a"), met.alias("b")
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.grp") < F.col("b.grp"))
+                   & _may_match(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent))
+            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `percent` per cent.
 
@@ -190,32 +224,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     words is linked with nothing.  Other columns of `docs` aren't read.
     """
     sets = stored(shingle_sets(docs, width), "set-ids")
-    by_token = Window.partitionBy("token").orderBy("n", "set_id")
-    row = F.struct("set_id", "n", "place")
+    by_token = Window.partitionBy("token").orderBy("set_id")
     met = (prefixes(docs, width, percent)
-           .withColumn("before", F.lag(row).over(by_token)).withColumn("after", F.lead("set_id").over(by_token))
-           .where("before.set_id <> set_id or after <> set_id").drop("after"))
-    met = stored(met, "shared-prefixes")
-
-    # Each set is first compared with the neighbour it meets most often.
-    neighbours = (met.where("before.set_id <> set_id")
-                  .where(_may_match(F.col("n"), F.col("place"), F.col("before.n"), F.col("before.place"), percent))
-                  .groupBy(F.col("set_id").alias("a"), F.col("before.set_id").alias("b")).count()
-                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    links = _verified(docs, sets, neighbours, width, percent)
-    group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "grp"})
-
-    # Then all pairs that meet and aren't in one group yet.
-    grouped = (met.select("token", "set_id", "n", "place").distinct().join(group, "set_id", "left")
-               .withColumn("grp", F.coalesce("grp", "set_id")))
-    apart = grouped.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x <> y")
-    open_tokens = stored(grouped.join(apart.select("token"), "token", "left_semi"), "open-prefixes")
-    a, b = open_tokens.alias("a"), open_tokens.alias("b")
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.grp") < F.col("b.grp"))
-                    & _may_match(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent))
-             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    links = links.unionAll(_verified(docs, sets, pairs, width, percent))
-
+           .withColumn("before", F.lag("set_id").over(by_token)).withColumn("after", F.lead("set_id").over(by_token))
+           .where("before <> set_id or after <> set_id").drop("before", "after"))
+    met = _grouped(stored(met, "shared-prefixes"), None)
+
+    # Groups first grow around their centres, then all pairs between the groups
+    # that still meet are compared.
+    links = None
+    for candidates in (_pairs_with_centres, _all_pairs):
+        found = _verified(docs, sets, candidates(met, percent), width, percent)
+        links = found if links is None else links.unionAll(found)
+        if candidates is not _all_pairs:
+            met = _grouped(met, links)
     group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "grp"})
     placed = sets.drop("spread").join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
     placed = stored(placed, "grouped-documents")

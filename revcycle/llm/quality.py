@@ -52,16 +52,8 @@ def boundary(scores: np.ndarray, prior: float) -> float:
 FEATURES = linear.Features(_shapes(), lengths=(1, 2, 3, 4), bits=16, extra=_repeats)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
-                   threshold: float = 0.3) -> DataFrame:
-    """Score every whole text for quality: (doc_id, held_out, score, predicted).
-
-    Learns from at most `sample_rows` trusted good texts and as many texts drawn
-    from the corpus, none of them held out.  The class prior is the share of
-    good texts among the labels that may be learned from; it also sets which
-    score is one half.  A score is the chance that a text is good.  Empty and missing texts get the score of a text
-    without features.  Without trusted texts every score is one half.
-    """
+def _fitted(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of the classifier."""
     known = labels.where(~linear.in_test_fold() & F.col("quality").isin(0, 1))
     prior = known.agg(F.avg("quality")).first()[0]
     trusted = linear.sampled(known.where("quality = 1").select("doc_id"), sample_rows, "doc_id")
@@ -90,5 +82,25 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
         slots, owner = examples.batch(np.flatnonzero(is_trusted == 0))
         return weights, -boundary(np.bincount(owner, weights[slots], (is_trusted == 0).sum()), prior)
 
-    weights, bias = linear.fit(sample, FEATURES, learn)
-    return linear.score_texts(docs, FEATURES, weights, bias, threshold)
+    return linear.fit(sample, FEATURES, learn)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
+                   threshold: float = 0.3) -> DataFrame:
+    """Score every whole text for quality: (doc_id, held_out, score, predicted).
+
+    Learns from at most `sample_rows` trusted good texts and as many texts drawn
+    from the corpus, none of them held out.  The class prior is the share of
+    good texts among the labels that may be learned from; it also sets which
+    score is one half.  A score is the chance that a text is good.  Empty and
+    missing texts get the score of a text without features.  Without trusted
+    texts every score is one half.
+    """
+    model = _fitted(docs, labels, sample_rows)
+    return linear.verdicts(linear.with_score(docs.select("doc_id", "text"), FEATURES, *model), threshold)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, threshold: float = 0.3) -> DataFrame:
+    """The documents that `quality_scores` takes for good text, with all their columns."""
+    scored = linear.with_score(docs, FEATURES, *_fitted(docs, labels, sample_rows))
+    return scored.where(F.col("_score") >= threshold).drop("_score")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import exact_dedup, mixing, near_duplicates, quality, sharding, toxicity, warc
+from revcycle.llm import decontamination, exact_dedup, mixing, near_duplicates, quality, sharding, toxicity, warc
 from revcycle.llm.storage import shared_folder
 
 
@@ -60,3 +60,8 @@ def text_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.8 or more."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which benchmark items: one row per document and item."""
+    return decontamination.benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -58,4 +58,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000,
             linear.sigmoid(scores) - truth[rows]), bias=odds)
 
     weights, bias = linear.fit(sample, FEATURES, learn)
-    return linear.score_texts(docs, FEATURES, weights, bias, threshold)
+    return linear.verdicts(linear.with_score(docs.select("doc_id", "text"), FEATURES, weights, bias), threshold)
