@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import decontamination, exact_dedup, mixing, near_duplicates, quality, sharding, toxicity, warc
+from revcycle.llm import decontamination, exact_dedup, language_model, mixing, near_duplicates, quality, sharding, toxicity, warc
 from revcycle.llm.storage import shared_folder
 
 
@@ -65,3 +65,12 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain which benchmark items: one row per document and item."""
     return decontamination.benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a language model of the other six sevenths of the corpus.
+
+    Documents whose checksum of the id leaves 2 when divided by 7 are held out of training.
+    """
+    checksum = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8"))
+    return language_model.language_model_scores(_table(spark, root, "documents"), checksum % 7 == 2)
