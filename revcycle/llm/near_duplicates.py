@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcycle.llm.bitmaps import likely_members
 from revcycle.llm.hashing import mix, shingle_hashes, text_blocks, word_hashes
 from revcycle.llm.storage import stored
 from revcycle.operators.graph import connected_components
@@ -134,7 +135,6 @@ def _may_match(n: Column, place: Column, m: Column, other_place: Column, percent
 
 def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The shingles of the wanted sets: (set_id, shingles)."""
-    # Stored first, so that Spark knows whether the list is short enough to send to the texts.
     one_each = stored(sets.join(wanted, "set_id", "left_semi").groupBy("set_id")
                       .agg(F.min("doc_id").alias("_id")).select("_id"), "wanted-sets")
 
@@ -142,10 +142,12 @@ def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -
         for batch in batches:
             for shingles in _sets(batch.column("text"), width):
                 yield pa.RecordBatch.from_arrays([pa.array([_set_id(shingles)], pa.int64()),
-                                                  pa.array([shingles.tobytes()], pa.binary())], ["set_id", "shingles"])
+                                                  pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))],
+                                                 ["set_id", "shingles"])
 
-    texts = docs.join(one_each, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
-    return stored(texts.mapInArrow(run, "set_id long, shingles binary"), "shingle-sets")
+    texts = likely_members(docs.select("doc_id", "text"), "doc_id", one_each)
+    texts = texts.join(one_each, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
+    return stored(texts.mapInArrow(run, "set_id long, shingles array<long>"), "shingle-sets")
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -167,18 +169,11 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
     wanted = near.select(F.col("a").alias("set_id")).unionAll(near.select("b")).distinct()
     contents = _contents(docs, sets, wanted, width)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("in_a"), batch.column("in_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     full = (near.join(contents.withColumnsRenamed({"set_id": "a", "shingles": "in_a"}), "a")
             .join(contents.withColumnsRenamed({"set_id": "b", "shingles": "in_b"}), "b"))
-    return stored(full.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long"), "set-links")
+    both = F.size(F.array_intersect("in_a", "in_b"))
+    return stored(full.where(100 * both >= percent * (F.size("in_a") + F.size("in_b") - both)).select("a", "b"),
+                  "set-links")
 
 
 def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
