@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import decontamination, exact_dedup, language_model, mixing, near_duplicates, quality, sharding, toxicity, warc
+from revcycle.llm import decontamination, exact_dedup, language_model, mixing, near_duplicates, quality, repeated_spans, sharding, toxicity, warc
 from revcycle.llm.storage import shared_folder
 
 
@@ -74,3 +74,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """
     checksum = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8"))
     return language_model.language_model_scores(_table(spark, root, "documents"), checksum % 7 == 2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that occur again are cut out."""
+    return repeated_spans.cut_repeats(_table(spark, root, "documents")).drop("kept")
