@@ -2,7 +2,7 @@
 
 A word is a maximal run of bytes other than the blank and the control
 characters 0x09 to 0x0D, after lower-casing A to Z only.  All functions work
-on whole texts.  Texts are handled in blocks of a few megabytes, so memory
+on whole texts.  Texts are handled in blocks of half a megabyte, so memory
 follows the block size (or the longest single text), not the partition.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -106,7 +106,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 seen.add(name)
                 tokens = shared.value[(shingles >> np.uint64(45)).astype(np.int64)] | (
                     shingles & np.uint64((1 << 56) - 1))
-                rows.append((np.sort(tokens)[:n - -(-n * percent // 100) + 1], name, n))
+                rows.append((np.sort(tokens)[:n - -(-n * percent // 100) + 1].copy(), name, n))
             lengths = [len(tokens) for tokens, _, _ in rows]
             if rows:
                 yield pa.RecordBatch.from_arrays(
