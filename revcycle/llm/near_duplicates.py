@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from revcycle.operators.graph import connected_components
 # Counters of the frequency table that orders the shingles, and parts of the
 # hash range that the suffix filter compares.
 COUNTERS = 1 << 19
+SLICES = 64
 SPREAD = 64
 
 
@@ -71,17 +73,32 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur in all texts, in a table of fixed size indexed by hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles occur in all texts, in a table of fixed size indexed by hash.
+
+    Each task counts into a table of its own.  The tables are cut into slices and
+    added up in two steps, so that no task receives a slice of every table.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 hashes, _ = shingle_hashes(*word_hashes(data, offsets), width)
                 counts += np.bincount((hashes >> np.uint64(45)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
-
-    tables = docs.select("text").mapInArrow(run, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    return tables.treeReduce(np.add) if tables.getNumPartitions() else np.zeros(COUNTERS, np.int64)
+        yield pa.RecordBatch.from_pydict({
+            "slice": np.arange(SLICES), "task": np.full(SLICES, TaskContext.get().partitionId() // 256),
+            "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
+
+    def add(tables: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(c.as_buffer(), np.int64) for c in tables["counts"]], axis=0)
+        return tables.slice(0, 1).select(["slice"]).append_column("counts", pa.array([total.tobytes()], pa.binary()))
+
+    tables = docs.select("text").mapInArrow(count, "slice long, task long, counts binary")
+    summed = (tables.groupBy("slice", "task").applyInArrow(add, "slice long, counts binary")
+              .groupBy("slice").applyInArrow(add, "slice long, counts binary"))
+    counts = np.zeros((SLICES, COUNTERS // SLICES), dtype=np.int64)
+    for part in summed.collect():
+        counts[part["slice"]] = np.frombuffer(part["counts"], np.int64)
+    return counts.ravel()
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
