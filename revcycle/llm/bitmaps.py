@@ -23,14 +23,14 @@ def slot(*columns: Column) -> Column:
 
 def collect_bitmap(slots: DataFrame) -> np.ndarray:
     """Mark the places in the frame's only column; the result has 2 MB whatever the rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(1 << BITS, dtype=bool)
-        for batch in batches:
-            marks[batch.column(0).to_numpy(zero_copy_only=False)] = True
-        yield pa.RecordBatch.from_pydict({"marks": [np.packbits(marks, bitorder="little").tobytes()]})
-
-    parts = slots.mapInArrow(run, "marks binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
-    return parts.fold(np.zeros(1 << BITS - 3, np.uint8), np.bitwise_or)
+    place = F.col(slots.columns[0]) + 1  # Spark numbers the pieces of a bitmap from 1
+    pieces = (slots.groupBy(F.bitmap_bucket_number(place).alias("piece"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks")).collect())
+    bitmap = np.zeros(1 << BITS - 3, dtype=np.uint8)
+    for piece in pieces:
+        marks = np.frombuffer(piece["marks"], np.uint8)
+        bitmap[(piece["piece"] - 1) * len(marks):][:len(marks)] = marks
+    return bitmap
 
 
 def contains(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:

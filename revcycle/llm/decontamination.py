@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.llm.bitmaps import BITS, collect_bitmap, contains
 from revcycle.llm.hashing import mix, shingle_hashes, text_blocks, word_hashes
 from revcycle.llm.storage import stored
 
-BITMAP_BITS = 24
 # 128 bits in 32 blocks: every pair within a distance of 31 shares a block.
 BLOCKS, BLOCK_BITS = 32, 4
 
@@ -31,11 +31,7 @@ PIECE = "words int, high long, low long, shingles binary"
 
 def _slots(shingles: np.ndarray, words: int) -> np.ndarray:
     """Bitmap places of shingles within items of so many words; 0 words: of any item."""
-    return (mix(shingles + np.uint64(words)) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-
-
-def _has(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+    return (mix(shingles + np.uint64(words)) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _needed(size: int, percent: int) -> int:
@@ -78,16 +74,13 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
+    """Marks for the shingles of all items, by item length and of any length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(1 << BITMAP_BITS, dtype=bool)
         for batch in batches:
             for words, shingles in zip(batch.column("words").to_pylist(), batch.column("shingles")):
                 values = np.frombuffer(shingles.as_buffer(), np.uint64)
-                marks[_slots(values, words)] = marks[_slots(values, 0)] = True
-        yield pa.RecordBatch.from_pydict({"marks": [np.packbits(marks, bitorder="little").tobytes()]})
-    parts = items.select("words", "shingles").mapInArrow(run, "marks binary").rdd
-    return parts.map(lambda r: np.frombuffer(r[0], np.uint8)).fold(
-        np.zeros(1 << BITMAP_BITS - 3, np.uint8), np.bitwise_or)
+                yield pa.RecordBatch.from_pydict({"slot": np.append(_slots(values, words), _slots(values, 0))})
+    return collect_bitmap(items.select("words", "shingles").mapInArrow(run, "slot long"))
 
 
 def _windows(docs: DataFrame, lengths: list[int], bitmap: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -103,7 +96,7 @@ def _windows(docs: DataFrame, lengths: list[int], bitmap: np.ndarray, width: int
             m = words - size + 1
             if m > len(shingles):
                 continue
-            hits = np.append(0, np.cumsum(_has(marks.value, _slots(shingles, words))))
+            hits = np.append(0, np.cumsum(contains(marks.value, _slots(shingles, words))))
             starts = np.flatnonzero(hits[m:] - hits[:-m] >= _needed(m, percent))
             if len(starts):
                 sums = _sums(shingles) if sums is None else sums
@@ -118,7 +111,7 @@ def _windows(docs: DataFrame, lengths: list[int], bitmap: np.ndarray, width: int
                 for size, group in by_width.items():
                     shingles, per_text = shingle_hashes(words, counts, size)
                     ends = np.cumsum(per_text)
-                    hits = np.append(0, np.cumsum(_has(marks.value, _slots(shingles, 0))))
+                    hits = np.append(0, np.cumsum(contains(marks.value, _slots(shingles, 0))))
                     enough = hits[ends] - hits[ends - per_text] >= _needed(min(group) - size + 1, percent)
                     for i in np.flatnonzero(enough & (counts >= size)):
                         found = in_text(shingles[ends[i] - per_text[i]:ends[i]], size, group)
