@@ -118,6 +118,6 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int
     ends = (firsts + counts)[text]
     padded = np.append(words, np.zeros(width, dtype=np.uint64))
     for k in range(width):
-        word = np.where(at + k < ends, padded[at + k], np.uint64(0))
-        result = mix(result * np.uint64(_BASE) + word)
+        longer = mix(result * np.uint64(_BASE) + padded[at + k])
+        result = np.where(at + k < ends, longer, result)
     return result, per_text

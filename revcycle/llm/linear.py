@@ -75,7 +75,7 @@ class Examples:
 Gradient = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def train(examples: Examples, scale: np.ndarray, gradient: Gradient, epochs: int = 12,
+def train(examples: Examples, scale: np.ndarray, gradient: Gradient, steps: int = 375,
           batch_rows: int = 256, rate: float = 0.02, decay: float = 1e-4, bias: float = 0.0,
           seed: int = 1) -> tuple[np.ndarray, float]:
     """Minimise a loss over the examples with Adam; returns slot weights and a bias.
@@ -92,8 +92,10 @@ def train(examples: Examples, scale: np.ndarray, gradient: Gradient, epochs: int
     side, mean_bias = np.zeros(2), 0.0
     mean = np.zeros_like(weights)
     rng, step, counted = np.random.default_rng(seed), 0, 0
+    batches = max(1, len(examples) // batch_rows)
+    epochs = -(-steps // batches)
     for epoch in range(epochs):
-        for rows in np.array_split(rng.permutation(len(examples)), max(1, len(examples) // batch_rows)):
+        for rows in np.array_split(rng.permutation(len(examples)), batches):
             slots, owner = examples.batch(rows)
             scores = np.bincount(owner, (weights * scale)[slots], len(rows)) + bias
             slope = gradient(rows, scores) / len(rows)

@@ -78,7 +78,7 @@ def _fitted(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.nd
             return np.where(good, prior * (chance - 1) / share - prior * chance / share, chance / (1 - share))
 
         weights, _ = linear.train(examples, np.ones(1 << FEATURES.bits, dtype=np.float32), gradient,
-                                  epochs=40, batch_rows=1024, decay=1e-3)
+                                  steps=440, batch_rows=1024, decay=1e-3)
         slots, owner = examples.batch(np.flatnonzero(is_trusted == 0))
         return weights, -boundary(np.bincount(owner, weights[slots], (is_trusted == 0).sum()), prior)
 
