@@ -200,8 +200,9 @@ def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
     group = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "_grp"})
     rows = (met.drop("grp").join(group, "set_id", "left")
             .withColumn("grp", F.coalesce("_grp", "set_id")).drop("_grp"))
-    apart = rows.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x <> y")
-    return stored(rows.join(apart.select("token"), "token", "left_semi"), "open-prefixes")
+    there = Window.partitionBy("token")
+    return stored(rows.withColumn("_first", F.min("grp").over(there)).withColumn("_last", F.max("grp").over(there))
+                  .where("_first <> _last").drop("_first", "_last"), "open-prefixes")
 
 
 def _pairs_with_centres(met: DataFrame, percent: int) -> DataFrame:
@@ -211,9 +212,8 @@ def _pairs_with_centres(met: DataFrame, percent: int) -> DataFrame:
     such as the text that a group of edited copies comes from.
     """
     busy = met.groupBy("set_id").agg(F.count("*").alias("meets"))
-    rows = met.join(busy, "set_id")
-    centres = rows.groupBy("token").agg(F.max(F.struct("meets", "set_id", "n", "place", "grp")).alias("c"))
-    return (rows.join(centres, "token").where("grp <> c.grp")
+    centre = F.max(F.struct("meets", "set_id", "n", "place", "grp")).over(Window.partitionBy("token"))
+    return (met.join(busy, "set_id").withColumn("c", centre).where("grp <> c.grp")
             .where(_may_match(F.col("n"), F.col("place"), F.col("c.n"), F.col("c.place"), percent))
             .groupBy(F.col("set_id").alias("a"), F.col("c.set_id").alias("b")).count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
