@@ -13,7 +13,7 @@ from revcycle import schemas
 from revcycle.plans import (
     clinical, current, identity, quality, raw_profiles, refresh, revenue, risk, star,
 )
-from revcycle.plans.models import RevenueModels
+from revcycle.plans.models import ALL_MODELS, RevenueModels
 from revcycle.session import ensure_checkpoint_dir
 from revcycle.sources import inbound
 from revcycle.sources.raw import RawTables, raw_path, read_raw
@@ -25,13 +25,14 @@ def models(spark: SparkSession, root: str) -> RevenueModels:
     return RevenueModels(RawTables(spark, root))
 
 
-def checkpointed_models(spark: SparkSession, root: str) -> RevenueModels:
-    """All fifteen models, each written once as Parquet under the checkpoint folder.
+def checkpointed_models(spark: SparkSession, root: str, names=ALL_MODELS) -> RevenueModels:
+    """The named models, all fifteen by default, each written once under the checkpoint folder.
 
     Reports that read many models (the checks) then scan stored rows instead
     of recomputing the shared lineage in every branch.
     """
-    return models(spark, root).materialize(ScratchTables(spark, ensure_checkpoint_dir(spark)))
+    return models(spark, root).materialize(
+        ScratchTables(spark, ensure_checkpoint_dir(spark)), names)
 
 
 # Staging tables.
@@ -113,11 +114,13 @@ def null_required_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unexpected_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unexpected_values(checkpointed_models(spark, root))
+    return quality.unexpected_values(checkpointed_models(
+        spark, root, {model for model, *_ in quality.ACCEPTED_VALUES}))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_references(checkpointed_models(spark, root))
+    return quality.orphan_references(checkpointed_models(
+        spark, root, {name for child, _, parent, _ in quality.RELATIONSHIPS for name in (child, parent)}))
 
 
 def negative_procedure_costs(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Label the nodes of an undirected graph: (node, component).
@@ -20,6 +22,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     `edges` holds pairs of ids of one type; repeated pairs, self-links and
     pairs with a NULL do no harm.  A component is named by its smallest node.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     one_way = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
     links = one_way.unionAll(one_way.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     steps: list[DataFrame] = []

@@ -184,6 +184,10 @@ def quality_report(models) -> DataFrame:
     return _union(frames)
 
 
+# Row counts that do not fit a bigint are reported as this one.
+LARGEST_BIGINT = (1 << 63) - 1
+
+
 def claim_fanout_guard(claims: DataFrame, denials: DataFrame, encounters: DataFrame) -> DataFrame:
     """Claims whose wide-table row count would exceed their bill count, without building it.
 
@@ -211,4 +215,5 @@ def claim_fanout_guard(claims: DataFrame, denials: DataFrame, encounters: DataFr
                           d.alias("denials"), rows.alias("financial_rows"))
             .where(F.col("financial_rows") > F.col("bills"))
             .select("claim_id", "bills", "denials",
-                    F.col("financial_rows").cast("bigint").alias("financial_rows")))
+                    F.least("financial_rows", F.lit(LARGEST_BIGINT).cast("decimal(38,0)")).cast("bigint")
+                    .alias("financial_rows")))

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revcycle.operators.graph import connected_components, token_components
 from revcycle.operators.joins import left_join_skip_null_keys
 from revcycle.operators.ordered import with_previous
 from revcycle.operators.sampling import sample_per_group
@@ -32,6 +33,31 @@ def test_with_previous_matches_lag_window(spark):
         Counter(tuple(r) for r in expected.select(*cols).collect())
 
 
+def test_with_previous_keeps_extra_columns_and_null_order(spark):
+    df = (_hot_rows(spark, 200_000).withColumn("t", F.when(F.col("t") % 9 > 0, F.col("t")))
+          .withColumn("note", F.concat(F.lit("note "), "v")))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_previous(df, "grp", ["t", "v"], carry=["v"], partitions=16, position=True)
+        w = Window.partitionBy("grp").orderBy(F.col("t").asc_nulls_last(), F.col("v").asc_nulls_last())
+        cols = ["grp", "t", "v", "note", "prev_v", "position"]
+        expected = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("position", F.row_number().over(w))
+        assert got.count() == 200_000
+        assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_components_follow_long_chains_and_stars(spark):
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    star = spark.range(1001, 1400).select(F.lit(1000).alias("a"), F.col("id").alias("b"))
+    odd = spark.createDataFrame([(5000, 5000), (None, 7), (6000, None)], "a long, b long")
+    found = connected_components(chain.unionAll(star).unionAll(odd).unionAll(chain)).collect()
+    assert Counter(r["component"] for r in found) == {0: 301, 1000: 400, 5000: 1}
+    shared = spark.createDataFrame([("x", "t1"), ("y", "t1"), ("y", "t2"), ("z", "t2"), ("w", "t3")], "node string, token string")
+    assert {tuple(r) for r in token_components(shared).collect()} == {("x", "x"), ("y", "x"), ("z", "x"), ("w", "w")}
+
+
 def test_left_join_skip_null_keys_equals_left_join(spark):
     left = _hot_rows(spark).withColumnRenamed("grp", "k")
     right = spark.createDataFrame([("HOT", 1), ("G1", 2), ("G1", 3), (None, 4)], "k string, r int")

@@ -74,3 +74,8 @@ def test_split_record_round_trip(spark, fields):
     tokens = {"", "NULL", "null", "NaN"}
     expected = [None if f is None or f in tokens else f for f in fields]
     assert _eval(spark, [line], split_record)[0] == expected
+
+
+def test_split_record_takes_twenty_thousand_fields(spark):
+    line = ",".join('"a, b"' for _ in range(20_000))
+    assert _eval(spark, [line], split_record)[0] == ["a, b"] * 20_000

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from revcycle import schemas
+from revcycle.plans import quality
 from revcycle.plans.staging import stg_claims_billing
 
 T1 = dt.datetime(2025, 3, 28, 6, 0)
@@ -51,3 +52,10 @@ def test_tabs_are_kept_and_bad_values_become_null(spark):
     assert row["payer_name"] == "\tACME"
     assert row["claim_billing_date"] is None and row["billed_amount"] is None
     assert row["paid_amount"] == Decimal("1000.00") and row["denial_reason"] == "late"
+
+
+def test_fanout_guard_reports_claims_beyond_any_bigint(spark):
+    bills = spark.range(3_000_000).selectExpr("'placeholder' as claim_id", "'E1' as encounter_id")
+    encounters = spark.createDataFrame([("E1",)], "encounter_id string")
+    found = quality.claim_fanout_guard(bills, spark.createDataFrame([], "claim_id string"), encounters).collect()
+    assert [(r["bills"], r["financial_rows"]) for r in found] == [(3_000_000, 2 ** 63 - 1)]
