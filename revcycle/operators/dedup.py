@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcycle.functions.parse import null_tokens
+
 
 def first_per_group(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     """Keep, for each value of ``keys``, the first row by ``order``."""
@@ -23,14 +25,24 @@ def first_per_group(df: DataFrame, keys, order: list[Column]) -> DataFrame:
 
 def latest_order(raw_columns, loaded_at: str = "_loaded_at",
                  source_file: str = "_source_file") -> list[Column]:
-    """Newest load first; ties by file name, then raw values in file order, descending, NULLs last."""
-    from revcycle.functions.parse import null_tokens
-    order = [F.col(loaded_at).desc_nulls_last(), F.col(source_file).desc_nulls_last()]
-    order += [null_tokens(c).desc_nulls_last() for c in raw_columns]
-    return order
+    """Newest load first; ties by file name, then raw values in file order, descending, NULLs last.
+
+    The columns are compared as they are: replace null tokens before (``without_null_tokens``).
+    """
+    return [F.col(c).desc_nulls_last() for c in (loaded_at, source_file, *raw_columns)]
+
 
+def without_null_tokens(df: DataFrame, raw_columns) -> DataFrame:
+    """Read null tokens in the raw columns as NULL; other text stays as delivered."""
+    return df.withColumns({c: null_tokens(c) for c in raw_columns})
 
-def latest_per_key(df: DataFrame, key: Column, raw_columns,
+
+def latest_per_key(df: DataFrame, key: str, raw_columns,
                    loaded_at: str = "_loaded_at", source_file: str = "_source_file") -> DataFrame:
-    """Keep the newest version of every key (all NULL keys form one group)."""
-    return first_per_group(df, key, latest_order(raw_columns, loaded_at, source_file))
+    """Keep the newest version of every key (all NULL keys form one group).
+
+    Null tokens become NULL first.  Ranking by plain columns then shuffles each
+    raw column once, and queries that read the same table can share the shuffle.
+    """
+    return first_per_group(without_null_tokens(df, raw_columns), key,
+                           latest_order(raw_columns, loaded_at, source_file))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revcycle import schemas
 from revcycle.functions import parse
 from revcycle.functions.ratios import rounded_ratio
-from revcycle.operators.dedup import first_per_group, latest_order, latest_per_key
+from revcycle.operators.dedup import first_per_group, latest_order, latest_per_key, without_null_tokens
 from revcycle.plans.staging import clean_column
 
 
@@ -100,7 +100,7 @@ def late_arriving_bills(raw_claims: DataFrame) -> DataFrame:
              .agg(F.min("_loaded_at").alias("first_loaded_at")))
     late = (first.crossJoin(F.broadcast(initial_load(raw_claims)))
             .where(F.col("first_loaded_at") > F.col("initial_loaded_at")))
-    current = (latest_per_key(raw_claims.where(key.isNotNull()), key, spec.raw_columns)
+    current = (latest_per_key(raw_claims.where(key.isNotNull()), spec.key, spec.raw_columns)
                .select(key.alias("k"), parse.parse_date(F.col("claim_billing_date"))
                        .alias("claim_billing_date")))
     return late.join(current, "k", "left").select(
@@ -130,7 +130,7 @@ def patient_scd2_history(raw_patients: DataFrame) -> DataFrame:
     """
     spec = schemas.PATIENTS
     key = parse.raw_key(spec.key)
-    keyed = raw_patients.where(key.isNotNull()).withColumn("__k", key)
+    keyed = without_null_tokens(raw_patients, spec.raw_columns).where(key.isNotNull()).withColumn("__k", key)
     per_load = first_per_group(keyed, ["__k", "_loaded_at"],
                                latest_order(spec.raw_columns)[1:])
     cols = {c.name: c for c in spec.columns}

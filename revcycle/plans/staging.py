@@ -38,7 +38,7 @@ def clean_columns(spec: schemas.TableSpec) -> list[Column]:
 
 def stage(raw: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     """Latest version per raw key, then cleaned and typed."""
-    latest = latest_per_key(raw, parse.raw_key(spec.key), spec.raw_columns)
+    latest = latest_per_key(raw, spec.key, spec.raw_columns)
     return latest.select(*clean_columns(spec))
 
 

@@ -57,10 +57,10 @@ def test_scd2_history_matches_brute_force(spark):
     raw = spark.read.parquet(root + "/patients.parquet")
     from revcycle import schemas
     from revcycle.functions import parse
-    from revcycle.operators.dedup import first_per_group, latest_order
+    from revcycle.operators.dedup import first_per_group, latest_order, without_null_tokens
     from revcycle.plans.staging import clean_columns
     key = parse.raw_key("patient_id")
-    versions = first_per_group(raw.where(key.isNotNull()).withColumn("__k", key),
+    versions = first_per_group(without_null_tokens(raw, schemas.PATIENTS.raw_columns).where(key.isNotNull()).withColumn("__k", key),
                                ["__k", "_loaded_at"], latest_order(schemas.PATIENTS.raw_columns)[1:])
     cleaned = versions.select("__k", *clean_columns(schemas.PATIENTS)).collect()
     per_key = defaultdict(list)
