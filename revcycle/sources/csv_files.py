@@ -10,18 +10,26 @@ the wrong number of fields.
 
 from __future__ import annotations
 
+import traceback
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle import schemas
 from revcycle.functions.parse import null_tokens
 from revcycle.sources.raw import with_lineage
-from revcycle.sources.inbound import (BOM, DEFAULT_LOADED_AT, LandingLoad, expected_columns,
-                                      split_record, table_of)
+from revcycle.sources.inbound import BOM, LandingLoad, expected_columns, split_record, table_of
+from revcycle.sources.store import list_files
+
+
+def now() -> str:
+    """The current time in UTC, as a load time."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
 def csv_scan(spark: SparkSession, paths, spec: schemas.TableSpec,
-             loaded_at: str = DEFAULT_LOADED_AT, multi_line: bool = False) -> DataFrame:
+             loaded_at: str | None = None, multi_line: bool = False) -> DataFrame:
     """Raw rows of ``spec``'s table from CSV files, with null tokens as NULL and lineage added.
 
     ``multi_line`` allows quoted fields spanning lines, at the cost of one task
@@ -36,7 +44,7 @@ def csv_scan(spark: SparkSession, paths, spec: schemas.TableSpec,
           .csv(paths))
     rows = df.select(*[null_tokens(F.col(c)).alias(c) for c in spec.raw_columns],
                      F.col("_metadata.file_name").alias("__file"))
-    return with_lineage(rows, loaded_at, source_file="__file").drop("__file")
+    return with_lineage(rows, loaded_at or now(), source_file="__file").drop("__file")
 
 
 def file_header_audit(spark: SparkSession, paths) -> DataFrame:
@@ -63,43 +71,37 @@ def file_header_audit(spark: SparkSession, paths) -> DataFrame:
 
 
 def load_csv_directory(spark: SparkSession, csv_dir: str, target_root: str,
-                       loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
+                       loaded_at: str | None = None) -> DataFrame:
     """Load every ``<table>_*.csv[.gz]`` file of a folder into the landing tables.
 
     Tables load in the declared order.  A table without files is skipped; a
     bad header or a malformed record fails the table, appends nothing of it and
-    stops the run (later tables are not run).  Files already appended by a load
-    with the same load time are not appended again.
+    stops the run (later tables are not run).  Any other error is raised.
+    The load time is the current time (UTC) unless given; to resume a load, give
+    its load time again, and files it has appended are left out.
     """
-    from revcycle.sources.store import list_files
-    load = LandingLoad(spark, target_root, loaded_at)
+    load = LandingLoad(spark, target_root, loaded_at or now())
     all_files = list_files(spark, csv_dir)
     report, stopped = [], False
     for spec in schemas.TABLES:
-        prefix = spec.raw_table + "_"
-        files = sorted(f for f in all_files if f.rsplit("/", 1)[-1].startswith(prefix)
-                       and (f.endswith(".csv") or f.endswith(".csv.gz")))
-        if stopped:
-            report.append((spec.raw_table, len(files), "not_run", 0))
-            continue
-        if not files:
-            report.append((spec.raw_table, 0, "skipped", 0))
-            continue
-        audit = file_header_audit(spark, files).collect()
-        if not all(r["ok"] for r in audit):
-            report.append((spec.raw_table, len(files), "failed", 0))
-            stopped = True
-            continue
-        done = load.appended_files(spec.raw_table)
-        todo = [f for f in files if f.rsplit("/", 1)[-1] not in done]
-        try:
-            if todo:
-                load.append_rows(csv_scan(spark, todo, spec, loaded_at), spec)
-        except Exception:
-            report.append((spec.raw_table, len(files), "failed", 0))
-            stopped = True
+        table = spec.raw_table
+        files = {f.rsplit("/", 1)[-1]: f for f in all_files if f.endswith((".csv", ".csv.gz"))
+                 and f.rsplit("/", 1)[-1].startswith(table + "_")}
+        if stopped or not files:
+            report.append((table, len(files), "not_run" if stopped else "skipped", 0))
             continue
-        appended = load.appended_files(spec.raw_table)
-        report.append((spec.raw_table, len(files), "loaded", sum(appended.values())))
+        done = {r["file_name"] for r in load.loaded_files(table).select("file_name").collect()}
+        todo = sorted(files.keys() - done)
+        stopped = not file_header_audit(spark, list(files.values())).where(~F.col("ok")).isEmpty()
+        if todo and not stopped:
+            names = spark.createDataFrame([(name,) for name in todo], "file_name string")
+            try:
+                load.append(csv_scan(spark, [files[name] for name in todo], spec, load.loaded_at), names, table)
+            except Exception as error:
+                if "MALFORMED_RECORD" not in f"{error} {traceback.format_exc()}":
+                    raise
+                stopped = True
+        report.append((table, len(files), "failed", 0) if stopped
+                      else (table, len(files), "loaded", load.totals(table)[1]))
     return spark.createDataFrame(
         report, "table_name string, files bigint, status string, rows_loaded bigint")

@@ -108,6 +108,17 @@ def test_failed_table_stops_the_run(spark):
     assert load.appended("providers").count() == 0
 
 
+def test_a_file_without_records_counts_as_loaded(spark):
+    # Made-up deliveries: a header alone, and a table after it.
+    rows = [("patients_1.csv", 1, ",".join(schemas.PATIENTS.raw_columns)),
+            ("providers_1.csv", 1, PROVIDER_HEADER), ("providers_1.csv", 2, "X1" + "," * 9)]
+    load = inbound.LandingLoad(spark, tempfile.mkdtemp(prefix="load-empty-"))
+    for _ in range(2):
+        report = {r["table_name"]: (r["status"], r["rows_loaded"]) for r in load.run(_lines(spark, rows)).collect()}
+        assert report["patients"] == ("loaded", 0) and report["providers"] == ("loaded", 1)
+    assert load.appended("providers").count() == 1
+
+
 def test_csv_directory_load(spark):
     folder = tempfile.mkdtemp(prefix="csv-in-")
     header = ",".join(schemas.DENIALS.raw_columns)
@@ -119,14 +130,26 @@ def test_csv_directory_load(spark):
     audit = file_header_audit(spark, [f"{folder}/denials_20250101.csv"]).collect()
     assert [(r["table_name"], r["ok"]) for r in audit] == [("denials", True)]
     target = tempfile.mkdtemp(prefix="csv-out-")
-    report = {r["table_name"]: r["status"] for r in load_csv_directory(spark, folder, target).collect()}
+    first = "2025-01-02 03:04:05"
+    report = {r["table_name"]: r["status"] for r in load_csv_directory(spark, folder, target, first).collect()}
     assert report["denials"] == "loaded" and report["patients"] == "skipped"
-    again = {r["table_name"]: r["rows_loaded"] for r in load_csv_directory(spark, folder, target).collect()}
+    again = {r["table_name"]: r["rows_loaded"] for r in load_csv_directory(spark, folder, target, first).collect()}
     assert again["denials"] == 2
-    rows = inbound.LandingLoad(spark, target).appended("denials").orderBy("denial_id").collect()
+    rows = inbound.LandingLoad(spark, target, first).appended("denials").orderBy("denial_id").collect()
+    assert len(rows) == 2
     assert rows[0]["denial_reason_description"] == "Charge, exceeds fee"
     assert rows[1]["denial_reason_code"] is None and rows[1]["_source_file"] == "denials_20250101.csv"
-    assert rows[0]["_loaded_at"] is not None
+    assert str(rows[0]["_loaded_at"]) == first
+    # The same name delivered later is a new version, loaded under the current time.
+    load_csv_directory(spark, folder, target)
+    landed = inbound.LandingLoad(spark, target).read_table("denials")
+    assert landed.count() == 4 and landed.select("_loaded_at").distinct().count() == 2
+    # Made up: a record with too few fields fails its table and appends nothing.
+    with open(f"{folder}/denials_20250102.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "\nC3,D3\n")
+    report = {r["table_name"]: r["status"] for r in load_csv_directory(spark, folder, target).collect()}
+    assert report["denials"] == "failed"
+    assert inbound.LandingLoad(spark, target).read_table("denials").count() == 4
 
 
 def test_append_raw_counts_rows_and_publish_views(spark):
