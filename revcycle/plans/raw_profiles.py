@@ -37,13 +37,13 @@ def raw_source_freshness(raw_tables) -> DataFrame:
 def version_profile(raw: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     """Keys, versions, exact copies and load-time ties of one raw table (one row).
 
-    Whole rows are first collapsed to distinct rows with their multiplicity, so
-    every later step works on distinct versions and exact copies never reach
-    one task together.
+    Rows are first collapsed to distinct rows with their multiplicity, so every
+    later step works on distinct versions and exact copies never reach one task
+    together.  A SHA-256 stands for the whole row, so long notes aren't shuffled.
     """
-    all_cols = list(spec.raw_columns) + list(schemas.LINEAGE)
-    distinct_rows = raw.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("mult"))
-    keyed = distinct_rows.select(parse.raw_key(spec.key).alias("k"), "_loaded_at", "mult")
+    row = F.sha2(F.to_json(F.array(*spec.raw_columns, "_source_file")), 256)
+    keyed = (raw.groupBy(parse.raw_key(spec.key).alias("k"), "_loaded_at", row.alias("row"))
+             .agg(F.count(F.lit(1)).alias("mult")))
     per_load = keyed.groupBy("k", "_loaded_at").agg(
         F.count(F.lit(1)).alias("versions_at"), F.sum("mult").alias("rows_at"))
     per_key = per_load.groupBy("k").agg(

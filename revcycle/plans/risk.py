@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.operators.dedup import first_per_group
 from revcycle.operators.ordered import with_previous
 
 DEFAULT_CUTOFF = "2025-03-01"
@@ -158,8 +159,9 @@ def denial_risk_model(claims: DataFrame, encounters: DataFrame, diagnoses: DataF
     payment, denial reason and denial records are never used as features.
     """
     facts = encounter_facts(encounters, diagnoses, procedures, patients)
-    # Encounter facts are keyed by encounter id; keep one row per id for the join.
-    facts = facts.dropDuplicates(["encounter_id"])
+    # Raw ids that differ only in outer spaces share a trimmed id: keep the latest visit.
+    order = ["visit_date", *(c for c in facts.columns if c not in ("visit_date", "encounter_id"))]
+    facts = first_per_group(facts, "encounter_id", [F.col(c).desc_nulls_last() for c in order])
     status = F.col("claim_status")
     bills = claims.select(
         "billing_id", "encounter_id", "claim_billing_date", "billed_amount",

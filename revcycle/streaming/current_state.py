@@ -39,12 +39,15 @@ def raw_stream(spark: SparkSession, path: str, spec: schemas.TableSpec,
 
 
 def run_current_table(spark: SparkSession, source_path: str, state_root: str,
-                      spec: schemas.TableSpec, rollup=None, available_now: bool = True):
+                      spec: schemas.TableSpec, rollup=None, available_now: bool = True,
+                      max_files_per_trigger: int | None = 1000):
     """Stream ``source_path`` into the current table under ``state_root``.
 
     ``rollup`` (cleaned current table -> DataFrame), if given, is recomputed
     after every batch and stored as its own snapshot, so readers always see a
-    rollup consistent with the current table.  Returns the finished query.
+    rollup consistent with the current table.  A backlog is worked off in batches
+    of ``max_files_per_trigger`` files, and a restart goes on after the last one.
+    Returns the current table and the rollups.
     """
     current = CurrentTable(spark, f"{state_root}/current", spec)
     rollups = VersionedTable(spark, f"{state_root}/rollup")
@@ -54,7 +57,7 @@ def run_current_table(spark: SparkSession, source_path: str, state_root: str,
         if rollup is not None:
             rollups.write(rollup(current.cleaned()), version=batch_id + 1)
 
-    writer = (raw_stream(spark, source_path, spec).writeStream
+    writer = (raw_stream(spark, source_path, spec, max_files_per_trigger).writeStream
               .foreachBatch(merge_batch)
               .option("checkpointLocation", f"{state_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer

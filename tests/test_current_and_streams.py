@@ -50,7 +50,9 @@ def test_stream_survives_restart_and_late_versions(spark):
     for i, chunk in enumerate(chunks[2:], start=2):
         chunk.coalesce(1).write.parquet(f"{source}/part={i:03d}")
     table, rollups = current_state.run_current_table(
-        spark, source, state, schemas.CLAIMS, rollup=current_state.open_balance_by_payer)
+        spark, source, state, schemas.CLAIMS, rollup=current_state.open_balance_by_payer,
+        max_files_per_trigger=1)
+    assert table.table.latest_version() == len(chunks) - 1  # two files at first, then one a batch
     assert _rows(table.cleaned()) == _rows(stg_claims_billing(raw))
     expected_balance = current_state.open_balance_by_payer(stg_claims_billing(raw))
     assert _rows(rollups.read()) == _rows(expected_balance)
