@@ -108,3 +108,30 @@ def test_parse_failures_by_file_add_up_to_the_table_profile(spark):
     assert {r["table_name"]: r["failed"] for r in per_file} == \
         {r["table_name"]: r["failed"] for r in per_table}
     assert {r["table_name"]: r["rows"] for r in per_file} == freshness
+
+
+def test_fact_measures_of_a_claim_with_two_bills_and_two_denials(spark):
+    from revcycle import schemas
+    from revcycle.plans import star
+    from revcycle.plans.staging import stage
+
+    def staged(spec, *rows):
+        raw = [tuple(row.get(c) for c in spec.raw_columns) + ("made_up.csv", None) for row in rows]
+        return stage(spark.createDataFrame(raw, spec.raw_schema), spec)
+
+    # Made-up records of one claim.
+    bill = {"claim_id": "C1", "encounter_id": "E1", "insurance_provider": "Aetna", "claim_billing_date": "10-01-2025"}
+    claims = staged(schemas.CLAIMS, bill | {"billing_id": "B1", "billed_amount": "100", "paid_amount": "40"},
+                    bill | {"billing_id": "B2", "billed_amount": "50", "paid_amount": "50"})
+    denials = staged(schemas.DENIALS, {
+        "denial_id": "D1", "claim_id": "C1", "denied_amount": "30", "denial_date": "12-01-2025",
+        "appeal_status": "Approved", "appeal_resolution_date": "20-01-2025", "final_outcome": "Written Off"},
+        {"denial_id": "D2", "claim_id": "C1", "denied_amount": "20.5"})
+    encounters = staged(schemas.ENCOUNTERS, {"encounter_id": "E1", "provider_id": "V1", "visit_date": "05-01-2025"})
+    bills = star.fact_claims(claims, denials, encounters).orderBy("billing_id").collect()
+    assert [(r["billing_id"], r["provider_id"], float(r["outstanding_amount"]), r["denial_count"],
+             float(r["denied_amount"]), r["days_visit_to_billing"]) for r in bills] == [
+        ("B1", "V1", 60.0, 2, 50.5, 5), ("B2", "V1", 0.0, 2, 50.5, 5)]
+    facts = star.fact_denials(denials, claims).orderBy("denial_id").collect()
+    assert [(r["denial_id"], r["payer_name"], r["days_to_resolution"], r["is_appeal_won"], r["is_written_off"])
+            for r in facts] == [("D1", "AETNA", 8, True, True), ("D2", "AETNA", None, None, None)]
