@@ -1,14 +1,18 @@
 """Scoring texts with a hierarchical Pitman-Yor language model over words.
 
-Every context has a restaurant in which the words seen there sit at tables;
-each table is one customer of the restaurant that all contexts share, and a
-table there is one draw from a uniform choice of words.  The context of a word
-is the last common word before it in the text, if any.
+The context of a word is the word before it, or the end of a text for a text's
+first word.  Every context has a restaurant in which the words seen there sit at
+tables; each table is one customer of the restaurant that all contexts share, and
+a table there is one draw from a uniform choice of words.
 
 Gibbs sampling seats the customers anew, sweep by sweep.  Given the totals of
-the sweep before, the seatings of different words don't depend on each other,
-so each sweep is one parallel pass over the words.  A text's probability uses
+the sweep before, the seatings of different pairs of context and word don't
+depend on each other, so each sweep is one parallel pass over the pairs.  A pair
+seen once always has one table and isn't seated again.  A text's probability uses
 the mean of the predictions after the first sweeps.
+
+Pairs, contexts and words are all tables of their own, so the model grows with
+the corpus and no task or driver holds a vocabulary.
 """
 
 from __future__ import annotations
@@ -18,16 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.llm.hashing import mix, text_blocks, word_hashes
 from revcycle.llm.storage import stored
 
-CONTEXTS = 32
-# Words whose predictions every task holds; all others are looked up in a join.
-HEAD_WORDS = 1 << 16
 DISCOUNT, STRENGTH = 0.6, 20.0
 BURN_IN, KEPT = 1, 3
 END = np.uint64(0x5EED)
@@ -35,47 +35,42 @@ END = np.uint64(0x5EED)
 
 @dataclass
 class Totals:
-    """Customers and tables of the context restaurants and of the shared one."""
+    """Customers and tables of the shared restaurant."""
 
-    customers: np.ndarray
-    tables: np.ndarray
     shared_customers: int
     shared_tables: int
 
 
-def tokens(column: pa.Array, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, words, contexts, tokens per text) of each block of texts, ends included."""
-    order = np.argsort(common)
-    ranked = common[order]
     for first, _, data, offsets in text_blocks(column):
         words, counts = word_hashes(data, offsets)
-        ends = np.cumsum(counts)
-        words = np.insert(words, ends, END)
-        counts = counts + 1
-        starts = np.cumsum(counts) - counts
-        kind = np.zeros(len(words), dtype=np.int64)
-        if len(ranked):
-            at = np.minimum(np.searchsorted(ranked, words), len(ranked) - 1)
-            kind = np.where(ranked[at] == words, order[at] + 1, 0)
-        # The latest place before each token that holds a common word of its text.
-        place = np.where(kind > 0, np.arange(len(words)), -1)
-        latest = np.append(-1, np.maximum.accumulate(place)[:-1])
-        known = latest >= np.repeat(starts, counts)
-        yield first, words, np.where(known, kind[latest], 0), counts
-
-
-def _count(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """How often each word follows each context: (word, context, n)."""
+        words = np.insert(words, np.cumsum(counts), END)
+        yield first, words, np.append(END, words[:-1]), counts + 1
+
+
+def _pairs(texts: DataFrame, kind: str) -> DataFrame:
+    """The pairs of each batch: (context, word) and what `value` says of their tokens' texts.
+
+    With the kind `long`, `value` is a number that is summed over a pair's tokens;
+    with `array<long>` it is the list of the values themselves.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(w, c) for _, w, c, _ in tokens(batch.column("text"), common)]
-            if parts:
-                words, names = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
-                pairs, n = np.unique(names * CONTEXTS + np.concatenate([c for _, c in parts]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[pairs // CONTEXTS].view(np.int64)), pa.array((pairs % CONTEXTS).astype(np.int32)),
-                     pa.array(n.astype(np.int64))], ["word", "context", "n"])
-    return texts.select("text").mapInArrow(run, "word long, context int, n long")
+            parts = [(w, c, first + np.repeat(np.arange(len(n)), n)) for first, w, c, n in tokens(batch.column("text"))]
+            if not parts:
+                continue
+            words, contexts, rows = (np.concatenate(x) for x in zip(*parts))
+            values = batch.column("value").to_numpy(zero_copy_only=False)[rows]
+            order = np.lexsort((words, contexts))
+            words, contexts, values = words[order], contexts[order], values[order]
+            new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])))
+            found = pa.array(np.add.reduceat(values, new)) if kind == "long" else pa.ListArray.from_arrays(
+                pa.array(np.append(new, len(words)), pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(contexts[new].view(np.int64)), pa.array(words[new].view(np.int64)), found],
+                ["context", "word", "value"])
+    return texts.select("text", "value").mapInArrow(run, f"context long, word long, value {kind}")
 
 
 def seat(n: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -97,130 +92,90 @@ def seat(n: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.nda
     return tables
 
 
-def _sweeps(batch: pa.RecordBatch, history: list[Totals], words: int) -> Iterator[tuple]:
-    """Replay the sweeps over a batch of words: the state after each of them.
-
-    Yields, per sweep, the row of each (word, context) entry, its context,
-    customers and tables, and the shared restaurant's customers and tables per word.
-    The random numbers depend on the batch and the sweep alone.
-    """
-    n = batch.column("n")
-    row = np.repeat(np.arange(batch.num_rows), np.diff(n.offsets.to_numpy()))
-    counts = n.flatten().to_numpy(zero_copy_only=False)
-    context = batch.column("context").flatten().to_numpy(zero_copy_only=False)
-    seed = int(mix(batch.column("word").to_numpy(zero_copy_only=False)[:1].view(np.uint64))[0])
-    shared = np.bincount(row, minlength=batch.num_rows)
-    shared_tables = np.minimum(shared, 1)
-    for sweep, totals in enumerate(history):
-        rng = np.random.default_rng([seed, sweep])
-        parent = parent_chance(shared, shared_tables, totals, words)
-        opening = (STRENGTH + DISCOUNT * totals.tables[context]) * parent[row]
-        tables = seat(counts, opening, rng)
-        shared = np.bincount(row, tables, batch.num_rows).astype(np.int64)
-        fresh = (STRENGTH + DISCOUNT * totals.shared_tables) / (words + 1)
-        shared_tables = seat(shared, np.full(len(shared), fresh), rng)
-        yield row, context, counts, tables, shared, shared_tables
-
-
-def parent_chance(shared: np.ndarray | int, shared_tables: np.ndarray | int, totals: Totals, words: int) -> np.ndarray:
+def parent_chance(shared: np.ndarray | int | Column, shared_tables: np.ndarray | int | Column, totals: Totals,
+                  words: int) -> np.ndarray | float | Column:
     """A word's chance in the shared restaurant; unseen words have no customers there."""
     fresh = (STRENGTH + DISCOUNT * totals.shared_tables) / (words + 1)
     return (shared - DISCOUNT * shared_tables + fresh) / (STRENGTH + totals.shared_customers)
 
 
-def _next_totals(counts: DataFrame, history: list[Totals], words: int) -> Totals:
-    """The totals after one more sweep; a few numbers per batch are summed."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for state in _sweeps(batch, history, words):
-                pass
-            _, context, _, tables, shared, shared_tables = state
-            sums = np.bincount(context, tables, CONTEXTS).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"place": np.arange(CONTEXTS + 2), "n": np.concatenate(
-                [sums, [shared.sum(), shared_tables.sum()]])})
-    sums = np.zeros(CONTEXTS + 2, dtype=np.int64)
-    for place, n in counts.mapInArrow(run, "place long, n long").groupBy("place").sum("n").collect():
-        sums[place] = n
-    return Totals(history[0].customers, sums[:CONTEXTS], int(sums[-2]), int(sums[-1]))
-
-
-def _predictions(counts: DataFrame, history: list[Totals], words: int) -> DataFrame:
-    """What the kept sweeps say of each word: (word, total, parents, context, own).
-
-    A word's chance in a context is its chance in the shared restaurant, one
-    value of `parents` per sweep, times the context's share for new tables, plus
-    its value in `own` where the context has seen the word.
-    """
+def _seated(rows: DataFrame, n: str, sweep: int) -> DataFrame:
+    """Seat the customers that column `n` counts; `opening` gives way to their tables, `tables<sweep>`."""
+    kept = [c for c in rows.columns if c != "opening"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parents, own = [], 0.0
-            for sweep, (_, context, n, tables, shared, shared_tables) in enumerate(
-                    _sweeps(batch, history[:-1], words)):
-                if sweep >= BURN_IN:
-                    parents.append(parent_chance(shared, shared_tables, history[sweep + 1], words))
-                    own = own + (n - DISCOUNT * tables) / (STRENGTH + history[0].customers[context]) / KEPT
-            offsets = pa.array(np.append(0, np.cumsum(np.diff(batch.column("n").offsets.to_numpy()))), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("total"),
-                 pa.array(list(np.stack(parents, axis=1)), pa.list_(pa.float64())), batch.column("context"),
-                 pa.ListArray.from_arrays(offsets, pa.array(own, pa.float32()))],
-                ["word", "total", "parents", "context", "own"])
-    return counts.mapInArrow(run, "word long, total long, parents array<double>, context array<int>, own array<float>")
+            if batch.num_rows:
+                key = mix(batch.column("word").to_numpy(zero_copy_only=False)[:1].view(np.uint64))
+                tables = seat(batch.column(n).to_numpy(zero_copy_only=False),
+                              batch.column("opening").to_numpy(zero_copy_only=False),
+                              np.random.default_rng([int(key[0]), batch.num_rows, sweep]))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(tables)],
+                                                 [*kept, f"tables{sweep}"])
+    types = dict(rows.dtypes)
+    return rows.mapInArrow(run, ", ".join(f"{c} {types[c]}" for c in kept) + f", tables{sweep} long")
 
 
-def _shares(history: list[Totals]) -> np.ndarray:
-    """Each context's share for new tables, per kept sweep, ready for the mean over them."""
-    return np.stack([(STRENGTH + DISCOUNT * t.tables) / (STRENGTH + t.customers) for t in history[BURN_IN + 1:]]) / KEPT
+def _with_tables(frame: DataFrame, key: str, repeated: DataFrame, sweeps: list[int]) -> DataFrame:
+    """Add `asked<sweep>`: the tables of each context, or all contexts' tables for each word, after the sweeps.
 
+    Each pair has one table, which `seen` counts, and repeated pairs may have more.
+    """
+    more = repeated.groupBy(key).agg(*[F.sum(F.col(f"tables{s}") - 1).alias(f"_more{s}") for s in sweeps])
+    return frame.join(more, key, "left").select(
+        *(frame[c] for c in frame.columns),
+        *[(F.col("seen") + F.coalesce(f"_more{s}", F.lit(0))).alias(f"asked{s}") for s in sweeps])
+
+
+def _sweep(repeated: DataFrame, contexts: DataFrame, shared: DataFrame, totals: Totals, words: int,
+           sweep: int) -> tuple[DataFrame, DataFrame]:
+    """Seat the repeated pairs and then the shared restaurant anew, given the sweep before."""
+    last = sweep - 1
+    at_context = _with_tables(contexts, "context", repeated, [last]).select("context", F.col(f"asked{last}").alias("_tables"))
+    at_word = shared.select("word", parent_chance(F.col(f"asked{last}"), F.col(f"tables{last}"), totals, words).alias("_parent"))
+    opening = (STRENGTH + DISCOUNT * F.col("_tables")) * F.col("_parent")
+    repeated = stored(_seated(repeated.join(at_context, "context").join(at_word, "word").select(
+        *repeated.columns, opening.alias("opening")), "n", sweep), "seated-pairs")
+    fresh = (STRENGTH + DISCOUNT * totals.shared_tables) / (words + 1)
+    asked = _with_tables(shared, "word", repeated, [sweep]).withColumn("opening", F.lit(fresh))
+    return repeated, stored(_seated(asked, f"asked{sweep}", sweep), "shared-tables")
 
-def _common_words(texts: DataFrame) -> np.ndarray:
-    """The words that name contexts: the most frequent ones by the counts of all batches' top words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [word_hashes(data, offsets)[0] for _, _, data, offsets in text_blocks(batch.column("text"))]
-            if parts:
-                words, n = np.unique(np.concatenate(parts), return_counts=True)
-                top = np.argsort(-n, kind="stable")[:8 * CONTEXTS]
-                yield pa.RecordBatch.from_pydict({"word": words[top].view(np.int64), "n": n[top].astype(np.int64)})
-    found = texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = found.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()
-    return np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
-
-
-def _score_head(docs: DataFrame, common: np.ndarray, head: pa.Table, shares: np.ndarray) -> DataFrame:
-    """Score the frequent words of each text, and list the words that are left."""
-    order = np.argsort(head["word"].to_numpy().view(np.uint64))
-    words, totals = head["word"].to_numpy().view(np.uint64)[order], head["total"].to_numpy()[order]
-    chances = np.zeros((len(words), CONTEXTS))
-    for i, row in enumerate(order):
-        chances[i] = np.array(head["parents"][int(row)].as_py()) @ shares
-        chances[i, head["context"][int(row)].as_py()] += head["own"][int(row)].as_py()
-    model = docs.sparkSession.sparkContext.broadcast((words, np.log10(totals + 1.0), np.log10(chances)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, ones, logs = model.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for first, found, context, counts in tokens(batch.column("text"), common):
-                at = np.minimum(np.searchsorted(names, found), max(len(names) - 1, 0))
-                known = names[at] == found if len(names) else np.zeros(len(found), dtype=bool)
-                text = np.repeat(np.arange(len(counts)), counts)
-                rest = np.append(0, np.cumsum(np.bincount(text[~known], minlength=len(counts))))
-                offsets = pa.array(rest, pa.int32())
-                sums = [np.bincount(text[known], v, len(counts)) for v in (
-                    ones[at[known]] if len(names) else None, logs[at[known], context[known]] if len(names) else None)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(counts))), batch.column("doc_id").slice(first, len(counts)),
-                     pa.array(counts.astype(np.int64)), pa.array(counts - np.diff(rest)),
-                     *(pa.array(x, pa.float64()) for x in sums),
-                     pa.ListArray.from_arrays(offsets, pa.array(found[~known].view(np.int64))),
-                     pa.ListArray.from_arrays(offsets, pa.array(context[~known].astype(np.int32)))],
-                    ["row", "doc_id", "n_tokens", "n_known", "ones", "score", "words", "contexts"])
-                row += len(counts)
-    id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"row long, doc_id {id_type}, n_tokens long, n_known long, ones double, score double,"
-             " words array<long>, contexts array<int>")
+def _predictions(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """What the kept sweeps say of every pair, and the number of tokens and of words in training.
+
+    A word's chance in a context is its chance in the shared restaurant times the
+    context's share for new tables, plus the context's own customers for the word.
+    Columns: context, word, total (the word's tokens in training) and chance.
+    """
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), F.count_if(F.col("n") > 0).alias("seen")),
+                      "contexts")
+    shared = stored(pairs.where("n > 0").groupBy("word").agg(F.sum("n").alias("total"), F.count("*").alias("seen"))
+                    .withColumns({"asked0": F.col("seen"), "tables0": F.lit(1).cast("long")}), "shared-tables")
+    total, entries, words = shared.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0)),
+                                       F.count("*")).first()
+    repeated = pairs.where("n > 1").withColumn("tables0", F.lit(1).cast("long"))
+    history = [Totals(entries, words)]
+    for sweep in range(1, BURN_IN + KEPT + 1):
+        repeated, shared = _sweep(repeated, contexts, shared, history[-1], words, sweep)
+        history.append(Totals(*shared.agg(F.coalesce(F.sum(f"asked{sweep}"), F.lit(0)),
+                                          F.coalesce(F.sum(f"tables{sweep}"), F.lit(0))).first()))
+
+    kept = list(range(BURN_IN + 1, BURN_IN + KEPT + 1))
+    room = STRENGTH + F.col("customers")
+    at_context = _with_tables(contexts, "context", repeated, kept).select("context", room.alias("_room"), *[
+        ((STRENGTH + DISCOUNT * F.col(f"asked{s}")) / room / KEPT).alias(f"_share{s}") for s in kept])
+    at_word = shared.select("word", "total", *[
+        parent_chance(F.col(f"asked{s}"), F.col(f"tables{s}"), history[s], words).alias(f"_parent{s}") for s in kept])
+    tables = sum((F.col(f"tables{s}") for s in kept), F.lit(0)) / KEPT
+    own = (pairs.where("n <= 1").select("context", "word", (F.col("n") * (1 - DISCOUNT)).alias("_own"))
+           .unionAll(repeated.select("context", "word", (F.col("n") - DISCOUNT * tables).alias("_own"))))
+    chance = F.col("_own") / F.col("_room")
+    for s in kept:
+        unseen = F.lit(float(parent_chance(0, 0, history[s], words)))
+        chance = chance + F.col(f"_share{s}") * F.coalesce(f"_parent{s}", unseen)
+    return own.join(at_context, "context").join(at_word, "word", "left").select(
+        "context", "word", "total", chance.alias("chance")), total, words
 
 
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -232,44 +187,24 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     perplexity per token.  Words ignore the case of A to Z.  A missing text counts
     as empty and consists of its end.  Without training texts, every word is new.
     """
-    training = docs.where(~held_out)
-    common = _common_words(training)
-    counts = stored(
-        _count(training, common).groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("seen"))
-        .select("word", "total", F.array_sort("seen").alias("seen"))
-        .select("word", "total", "seen.context", "seen.n"), "word-counts")
-    words, total, entries = counts.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0)),
-                                       F.coalesce(F.sum(F.size("n")), F.lit(0))).first()
-    customers, tables = np.zeros(CONTEXTS, dtype=np.int64), np.zeros(CONTEXTS, dtype=np.int64)
-    for context, n, seen in (counts.select(F.explode(F.arrays_zip("context", "n")).alias("e")).groupBy("e.context")
-                             .agg(F.sum("e.n"), F.count("*")).collect()):
-        customers[context], tables[context] = n, seen
-    history = [Totals(customers, tables, entries, words)]
-    for _ in range(BURN_IN + KEPT):
-        history.append(_next_totals(counts, history, words))
-
-    model = stored(_predictions(counts, history, words), "word-predictions")
-    shares = _shares(history)
-    cut = model.select("total").orderBy(F.desc("total")).limit(HEAD_WORDS).agg(F.min("total")).first()[0] or 0
-    # Fewer than HEAD_WORDS words occur more often than the one at that rank.
-    head = model.where(F.col("total") > cut).toArrow()
-    rows = stored(_score_head(docs, common, head, shares), "scored-head")
-
-    unseen = [float(parent_chance(0, 0, t, words)) for t in history[BURN_IN + 1:]]
-    rest = rows.select("row", F.inline(F.arrays_zip("words", "contexts"))).withColumnsRenamed(
-        {"words": "word", "contexts": "_context"})
-    joined = rest.join(model.where(F.col("total") <= cut), "word", "left")
-    chance = F.coalesce(F.get("own", F.array_position("context", F.col("_context")) - 1).cast("double"), F.lit(0.0))
-    for sweep in range(KEPT):
-        share = F.get(F.array(*[F.lit(float(x)) for x in shares[sweep]]), F.col("_context"))
-        chance = chance + share * F.coalesce(F.get("parents", F.lit(sweep)), F.lit(unseen[sweep]))
-    sums = joined.groupBy("row").agg(F.count("total").alias("more_known"), F.sum(F.log10(chance)).alias("more_score"),
-                                     F.sum(F.log10(F.coalesce("total", F.lit(0)) + 1)).alias("more_ones"))
-    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
-    return (rows.drop("words", "contexts").join(sums, "row", "left").select(
-        "doc_id", held_out.alias("held_out"), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("ones") + F.coalesce("more_ones", F.lit(0.0))
-         - F.col("n_tokens") * float(np.log10(total + words + 1))).alias("base_score"),
-        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
+    trained = F.coalesce(~held_out, F.lit(False)).cast("long")
+    pairs = stored(_pairs(docs.select("text", trained.alias("value")), "long")
+                   .groupBy("context", "word").agg(F.sum("value").alias("n")), "word-pairs")
+    model, total, words = _predictions(pairs)
+
+    key = F.xxhash64("doc_id", "text")
+    places = _pairs(docs.select("text", key.alias("value")), "array<long>")
+    sums = (places.join(model, ["context", "word"]).select(
+        F.explode("value").alias("_key"), (F.col("word") == int(END)).cast("long").alias("end"),
+        F.col("total").isNotNull().cast("long").alias("known"),
+        F.log10(F.coalesce("total", F.lit(0)) + 1).alias("one"), F.log10("chance").alias("score"))
+        .groupBy("_key").agg(F.sum("end").alias("_copies"), F.count("*").alias("_tokens"), F.sum("known").alias("_known"),
+                             F.sum("one").alias("_ones"), F.sum("score").alias("_score")))
+    # Every text has one end, so equal rows, which share a key, are told by their ends.
+    n_tokens = (F.col("_tokens") / F.col("_copies")).cast("long")
+    score = F.col("_score") / F.col("_copies")
+    return docs.select("doc_id", held_out.alias("held_out"), key.alias("_key")).join(sums, "_key").select(
+        "doc_id", "held_out", n_tokens.alias("n_tokens"), (F.col("_known") / F.col("_copies")).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("_ones") / F.col("_copies") - n_tokens * float(np.log10(total + words + 1))).alias("base_score"),
+        score.alias("score"), F.pow(F.lit(10.0), -score / n_tokens).alias("perplexity"))

@@ -118,8 +118,7 @@ def held(i):
     return zlib.crc32(str(i).encode()) % 7 == 2
 
 
-def test_language_model_counts_and_beats_word_frequencies(spark, rows, monkeypatch):
-    monkeypatch.setattr(language_model, "HEAD_WORDS", 20)  # so that both ways of looking words up are taken
+def test_language_model_counts_and_beats_word_frequencies(spark, rows):
     out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
     found = language_model.language_model_scores(documents(spark, rows), out).collect()
     tokens = {i: words_of(t) + ["end"] for i, t in rows}
@@ -136,8 +135,24 @@ def test_language_model_counts_and_beats_word_frequencies(spark, rows, monkeypat
     assert language_model.language_model_scores(documents(spark, []), out).count() == 0
 
 
+def test_language_model_learns_what_follows_each_word(spark):
+    rng = random.Random(5)
+    follower = dict(zip(WORDS, WORDS[1:] + WORDS[:1]))  # 56 words, each followed by one other word
+    rows = [(i, " ".join(f"{w} {follower[w]}" for w in rng.choices(WORDS[::2], k=40))) for i in range(150)]
+    first = {w: follower[w] for w in WORDS[::2]}
+    rows += [(900, " ".join(f"{w} {first[w]}" for w in WORDS[::2])),
+             (901, " ".join(f"{w} {first[v]}" for w, v in zip(WORDS[::2], WORDS[2::2] + WORDS[:1]))),
+             (900, " ".join(f"{w} {first[w]}" for w in WORDS[::2]))]
+    found = language_model.language_model_scores(documents(spark, rows), F.col("doc_id") >= 900)
+    scores = {r.doc_id: r for r in found.where("held_out").collect()}
+    assert found.count() == len(rows) and scores[900].n_tokens == scores[901].n_tokens == 57
+    assert scores[900].base_score == pytest.approx(scores[901].base_score)
+    # In the first text every second word is all but certain; in the other none of them follows its context.
+    assert scores[900].score > scores[901].score + 28 and scores[900].perplexity < 8
+
+
 def test_word_chances_add_up_to_one():
-    totals = language_model.Totals(np.array([90]), np.array([40]), 40, 25)
+    totals = language_model.Totals(40, 25)
     shared, tables = np.bincount(np.arange(40) % 20), np.append(np.full(15, 1), np.full(5, 2))
     seen = language_model.parent_chance(shared, tables, totals, 20).sum()
     assert seen + language_model.parent_chance(0, 0, totals, 20) == pytest.approx(1)
