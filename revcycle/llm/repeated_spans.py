@@ -1,16 +1,15 @@
-"""Removing passages that occur more than once, with a distributed suffix array.
+"""Removing passages that occur more than once, by hashes of spans that meet at anchors.
 
 A byte goes when it lies in a string of `SPAN` bytes that also starts somewhere
-else.  Sorting the suffixes at every byte would multiply the corpus, so each
+else.  Comparing the strings at every byte would multiply the corpus, so each
 span picks an anchor, the place inside it with the smallest hash of a short
-gram.  Equal spans pick the same place, so only suffixes at anchors, with what
-stands before them, have to meet.
+gram.  Equal spans pick the same place, so only spans around equal grams have
+to be compared.
 
 Neighbouring spans with one anchor form a run.  Runs that occur again as a
-whole are found by their hashes.  What differs around a shared gram is range
-partitioned by the leading bytes of the suffixes at splitters that Spark
-samples.  Each bucket is sorted and compares its spans with each other.  A
-gram never spans two buckets, so no boundary needs a second look.
+whole are found by their hashes.  Where the text around a shared gram differs,
+the hashes of the single spans are counted.  Each span is a row of its own, so
+a passage may stand in any number of different surroundings.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from revcycle.llm.hashing import mix, text_blocks
 from revcycle.llm.storage import stored
 
 SPAN, GRAM = 200, 64
-COMPARED_ROWS = 20_000
+MARK_WORDS = (SPAN - GRAM) // 64 + 1  # 64-bit words for one bit per span of a run
 PLACE = np.uint64((1 << 32) - 1)
 
 
@@ -58,7 +57,7 @@ def anchors(grams: np.ndarray) -> np.ndarray:
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of spans with one anchor: text, start, spans, hashes of gram and content, and the anchor."""
+    """Runs of spans with one anchor: text, start, spans, hashes of gram and content; and all spans' hashes."""
     if len(data) < SPAN:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     hashes = rolling(data, (GRAM, SPAN))
@@ -71,7 +70,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     start, length = cuts[inside[cuts]], length[inside[cuts]]
     spans = hashes[SPAN]
     content = mix(mix(spans[start]) * np.uint64(3) + spans[start + length - 1] + length.astype(np.uint64))
-    return text[start], start, length, hashes[GRAM][anchor[start]].view(np.int64), content.view(np.int64), anchor[start]
+    return text[start], start, length, hashes[GRAM][anchor[start]].view(np.int64), content.view(np.int64), spans.view(np.int64)
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
@@ -97,57 +96,51 @@ def _marked_slots(values: DataFrame) -> np.ndarray:
     return collect_bitmap(values.mapInArrow(run, "slot long"))
 
 
-def _runs_with(texts: DataFrame, column: int, bitmap: np.ndarray, pieces: bool) -> DataFrame:
-    """The runs whose gram (column 3) or content (column 4) is marked, with their bytes if asked for."""
+def _runs_with(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The runs whose gram is marked."""
     marks = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_blocks(batch.column("text")):
-                found = runs(data, offsets)
-                keep = contains(marks.value, _slots(found[column])) if len(found[0]) else np.zeros(0, dtype=bool)
-                text, start, length, gram, content, anchor = (x[keep] for x in found)
-                if pieces:
-                    whole = data.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([whole[a:a + GRAM // 4] for a in anchor], pa.binary()), pa.array(gram), pa.array(content),
-                         pa.array([whole[s:s + n + SPAN - 1] for s, n in zip(start, length)], pa.binary())],
-                        ["lead", "gram", "content", "piece"])
+                found = runs(data, offsets)[:5]
+                keep = contains(marks.value, _slots(found[3])) if len(found[0]) else np.zeros(0, dtype=bool)
+                text, start, length, gram, content = (x[keep] for x in found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(first + text)), pa.array((start - offsets[text]).astype(np.int64)),
+                     pa.array(length.astype(np.int32)), pa.array(gram), pa.array(content)],
+                    ["key", "start", "length", "gram", "content"])
+    return texts.mapInArrow(run, "key long, start long, length int, gram long, content long")
+
+
+def _spans_of(texts: DataFrame, contents: np.ndarray, spans: np.ndarray | None = None) -> DataFrame:
+    """The spans of the runs whose content is marked.
+
+    Counted per batch, (span, n), or, if spans are marked too, one row for each of
+    those with its run and its place there: (span, content, place).
+    """
+    marks = texts.sparkSession.sparkContext.broadcast((contents, spans))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, wanted = marks.value
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column("text")):
+                _, start, length, _, content, hashes = runs(data, offsets)
+                if not len(start):
+                    continue
+                keep = contains(chosen, _slots(content))
+                start, length, content = start[keep], length[keep], content[keep]
+                place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                found = hashes[np.repeat(start, length) + place]
+                if wanted is None:
+                    found, n = np.unique(found, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"span": found, "n": n.astype(np.int64)})
                 else:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("key").take(pa.array(first + text)), pa.array((start - offsets[text]).astype(np.int64)),
-                         pa.array(length.astype(np.int32)), pa.array(gram), pa.array(content)],
-                        ["key", "start", "length", "gram", "content"])
-    return texts.mapInArrow(run, "lead binary, gram long, content long, piece binary" if pieces else
-                            "key long, start long, length int, gram long, content long")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the spans that two pieces of a sorted bucket share; all pieces of a gram are seen together."""
-    def marked(rows: pa.Table) -> pa.RecordBatch:
-        pieces = rows["piece"].combine_chunks().cast(pa.large_binary())
-        sizes = np.diff(np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1])
-        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
-        spans = sizes - SPAN + 1
-        ends = np.cumsum(spans)
-        places = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes) - sizes - ends + spans, spans)
-        _, inverse, n = np.unique(rolling(data, (SPAN,))[SPAN][places], return_inverse=True, return_counts=True)
-        marks = [np.packbits(m).tobytes() for m in np.split(n[inverse] > 1, ends[:-1])]
-        return pa.RecordBatch.from_arrays([rows["content"].combine_chunks(), pa.array(marks, pa.binary())],
-                                          ["content", "marks"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= COMPARED_ROWS:
-            rows = pa.Table.from_batches(held)
-            grams = rows["gram"].to_numpy()
-            ready = int(np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))[-1])
-            if ready:
-                yield marked(rows.slice(0, ready))
-                held = rows.slice(ready).to_batches()
-    if held and sum(b.num_rows for b in held):
-        yield marked(pa.Table.from_batches(held))
+                    keep = contains(wanted, _slots(found))
+                    yield pa.RecordBatch.from_pydict({"span": found[keep], "content": np.repeat(content, length)[keep],
+                                                      "place": place[keep].astype(np.int32)})
+    return texts.select("text").mapInArrow(
+        run, "span long, n long" if spans is None else "span long, content long, place int")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +151,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.zeros(len(data) + 1, dtype=np.int64)
             for one in found or ():
                 starts = one["start"] + (np.arange(one["length"]) if one["marks"] is None else np.flatnonzero(
-                    np.unpackbits(np.frombuffer(one["marks"], np.uint8), count=one["length"])))
+                    np.unpackbits(np.array(one["marks"], np.int64).view(np.uint8), count=one["length"], bitorder="little")))
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + SPAN, -1)
             gone = np.cumsum(edges)[:-1] > 0
@@ -183,14 +176,18 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     repeated = _grams(texts).groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram")
-    found = stored(_runs_with(texts, 3, _marked_slots(repeated), pieces=False), "span-runs")
+    found = stored(_runs_with(texts, _marked_slots(repeated)), "span-runs")
     distinct = stored(found.groupBy("gram", "content").agg(F.count("*").alias("n")), "distinct-runs")
 
     differing = distinct.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    contested = stored(distinct.join(differing, "gram", "left_semi").select("content"), "contested-runs")
-    pieces = _runs_with(texts, 4, _marked_slots(contested), pieces=True).dropDuplicates(["content"])
-    marks = (pieces.repartitionByRange("lead", "gram").sortWithinPartitions("lead", "gram")
-             .mapInArrow(_compare, "content long, marks binary"))
+    contested = stored(distinct.join(differing, "gram", "left_semi").select("content", "n"), "contested-runs")
+    spans = stored(_spans_of(texts, _marked_slots(contested.select("content"))).groupBy("span").agg(F.sum("n").alias("n"))
+                   .where("n > 1").select("span"), "repeated-spans")
+    # Runs that occur again as a whole go anyway; the others need to know which of their spans do.
+    single = _spans_of(texts, _marked_slots(contested.where("n = 1").select("content")), _marked_slots(spans))
+    marks = single.join(spans, "span", "left_semi").groupBy("content").agg(*[
+        F.expr(f"bit_or(if(place div 64 = {k}, shiftleft(1L, place % 64), 0L))").alias(f"_marks{k}")
+        for k in range(MARK_WORDS)]).select("content", F.array(*[f"_marks{k}" for k in range(MARK_WORDS)]).alias("marks"))
     states = stored(distinct.select("content", "n").join(marks, "content", "left")
                     .where("n > 1 or marks is not null")
                     .select("content", F.when(F.col("n") == 1, F.col("marks")).alias("marks")), "repeated-runs")

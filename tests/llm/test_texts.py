@@ -114,6 +114,29 @@ def test_repeated_spans_match_direct_search(spark, rows):
     assert repeated_spans.cut_repeats(documents(spark, [])).count() == 0
 
 
+def test_no_task_gathers_the_surroundings_of_a_passage(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 40)} {passage} {prose(rng, 40)}") for i in range(400)]
+    frame, most = type(spark.range(0)), []
+    original = frame.mapInArrow
+
+    def counted(self, *args, **more):
+        if {"string", "binary"} & {kind for _, kind in self.dtypes}:  # only frames that carry text
+            most.append(max(r["count"] for r in self.groupBy(F.spark_partition_id()).count().collect()))
+        return original(self, *args, **more)
+    monkeypatch.setattr(frame, "mapInArrow", counted)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = repeated_spans.cut_repeats(documents(spark, rows))
+        assert found.where(F.col("n_removed") < len(passage)).count() == 0
+    finally:
+        spark.conf.set(merging, before)
+    assert max(most) < 200
+
+
 def held(i):
     return zlib.crc32(str(i).encode()) % 7 == 2
 
