@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import decontamination, exact_dedup, language_model, mixing, near_duplicates, quality, repeated_spans, sharding, toxicity, warc
+from revcycle.llm import decontamination, exact_dedup, language_model, mixing, near_duplicates, quality, repeated_spans, sharding, simhash, toxicity, warc
 from revcycle.llm.storage import shared_folder
 
 
@@ -79,3 +79,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that occur again are cut out."""
     return repeated_spans.cut_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints that differ in at most four bits."""
+    return simhash.simhash_groups(_table(spark, root, "documents"))
