@@ -81,3 +81,9 @@ def parse_bool(c) -> Column:
     return (F.when(t.isin(*TRUE_WORDS), F.lit(True))
             .when(t.isin(*FALSE_WORDS), F.lit(False))
             .otherwise(F.lit(None).cast("boolean")))
+
+
+def parse_list(c) -> Column:
+    """Parts between semicolons, trimmed and lower-cased, without empty ones."""
+    parts = F.transform(F.split(clean_text(c), ";"), lambda part: F.lower(F.trim(part)))
+    return F.filter(parts, lambda part: part != "")

@@ -7,11 +7,14 @@ caller can show, write or count it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revcycle import schemas
+from revcycle.functions import pseudonyms
 from revcycle.plans import (
-    clinical, current, identity, quality, raw_profiles, refresh, revenue, risk, star,
+    clinical, current, identity, payments, quality, raw_profiles, receivables, refresh, research, revenue, risk, star,
 )
 from revcycle.plans.models import ALL_MODELS, RevenueModels
 from revcycle.session import ensure_checkpoint_dir
@@ -65,6 +68,14 @@ def stg_denials(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root)["stg_denials"]
 
 
+def stg_payments(spark: SparkSession, root: str) -> DataFrame:
+    return models(spark, root)["stg_payments"]
+
+
+def stg_appeals(spark: SparkSession, root: str) -> DataFrame:
+    return models(spark, root)["stg_appeals"]
+
+
 def primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root)["primary_diagnosis"]
 
@@ -218,6 +229,42 @@ def dim_payer(spark: SparkSession, root: str) -> DataFrame:
     return revenue.dim_payer(models(spark, root)["stg_claims_billing"])
 
 
+# Payments and receivables.
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return payments.payment_reconciliation(m["stg_payments"], m["stg_claims_billing"])
+
+
+def bill_payment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return payments.bill_payment_ledger(m["stg_payments"], m["stg_claims_billing"])
+
+
+def cash_collection_curve(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return payments.cash_collection_curve(m["stg_payments"], m["stg_claims_billing"])
+
+
+def ar_ageing_by_payment_date(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return payments.ar_ageing_by_payment_date(m["stg_payments"], m["stg_claims_billing"])
+
+
+def receivables_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.receivables_roll_forward(RawTables(spark, root)["claims_and_billing"])
+
+
+def revenue_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return receivables.revenue_bottlenecks(m["claim_payment_summary"], m["stg_denials"], m["stg_encounters"])
+
+
+def denial_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return receivables.denial_root_causes(m["stg_claims_billing"], m["stg_encounters"], m["stg_diagnoses"])
+
+
 # Clinical, patient and provider reports.
 
 def unbilled_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -330,6 +377,27 @@ def revenue_models_refresh(spark: SparkSession, root: str, namespace: str = "dev
     return counts
 
 
+def marts_refresh(spark: SparkSession, root: str, namespace: str = "dev") -> DataFrame:
+    store = ModelStore(spark, _warehouse(spark), namespace, "marts")
+    return refresh.marts_refresh(spark, RawTables(spark, root), store)
+
+
+def deidentified_encounters(spark: SparkSession, root: str, secret_file: str | None = None) -> DataFrame:
+    """The research extract, its pseudonyms keyed with a secret file.
+
+    The file is the one given or named by the environment variable
+    REVCYCLE_SECRET_FILE.  Without either, a random secret is made once and kept in the
+    warehouse folder, so that later runs give the same pseudonyms.
+    """
+    path = secret_file or os.environ.get("REVCYCLE_SECRET_FILE")
+    if not path:
+        path = f"{_warehouse(spark)}/pseudonym-secret"
+        pseudonyms.make_secret(spark, path)
+    m = models(spark, root)
+    return research.deidentified_encounters(m["stg_encounters"], star.dim_patient(m["stg_patients"]),
+                                            m["stg_claims_billing"], pseudonyms.secret_pads(spark, path))
+
+
 def inbound_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "inbound_lines")
 

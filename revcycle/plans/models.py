@@ -11,11 +11,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from revcycle import schemas
 from revcycle.plans import claims as C
 from revcycle.plans import performance as P
 from revcycle.plans.staging import STAGING_BUILDERS, Staging
 
-STAGING_MODELS = tuple(STAGING_BUILDERS)
+STAGING_MODELS = tuple(spec.staging for spec in schemas.TABLES)
 CLAIM_MODELS = ("claim_payment_summary", "claim_denial_summary", "claim_cycle_times",
                 "claim_financials", "claim_journey", "ar_ageing", "provider_performance",
                 "payer_performance")

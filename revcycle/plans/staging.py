@@ -24,6 +24,7 @@ _RULES = {
     schemas.WHOLE: parse.parse_whole,
     schemas.MONEY: parse.parse_money,
     schemas.BOOL: parse.parse_bool,
+    schemas.LIST: parse.parse_list,
 }
 
 
@@ -70,6 +71,14 @@ def stg_denials(raw: DataFrame) -> DataFrame:
     return stage(raw, schemas.DENIALS)
 
 
+def stg_payments(raw: DataFrame) -> DataFrame:
+    return stage(raw, schemas.PAYMENTS)
+
+
+def stg_appeals(raw: DataFrame) -> DataFrame:
+    return stage(raw, schemas.APPEALS)
+
+
 STAGING_BUILDERS = {
     "stg_patients": ("patients", stg_patients),
     "stg_providers": ("providers", stg_providers),
@@ -78,11 +87,13 @@ STAGING_BUILDERS = {
     "stg_procedures": ("procedures", stg_procedures),
     "stg_claims_billing": ("claims_and_billing", stg_claims_billing),
     "stg_denials": ("denials", stg_denials),
+    "stg_payments": ("payments", stg_payments),
+    "stg_appeals": ("appeals", stg_appeals),
 }
 
 
 class Staging:
-    """The seven staging tables over one set of raw tables, built on first use."""
+    """The staging tables over one set of raw tables, built on first use."""
 
     def __init__(self, raw_tables):
         self.raw = raw_tables

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.buckets import age_band, payment_bucket
 from revcycle.operators.dedup import first_per_group
+from revcycle.operators.joins import left_join_skip_null_keys
 from revcycle.plans.claims import outstanding, primary_diagnosis, procedure_totals
+from revcycle.plans.clinical import dim_date
+from revcycle.plans.revenue import dim_payer
 
 
 def _newest_first():
@@ -46,16 +49,19 @@ def _encounter_once(encounters: DataFrame) -> DataFrame:
 
 
 def fact_encounters(encounters: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    """One row per encounter with its diagnosis and procedure measures."""
+    """One row per staged encounter with its diagnosis and procedure measures.
+
+    Encounters without an id, and twins of one id, keep their rows.
+    """
     dx = (diagnoses.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
         F.count(F.lit(1)).alias("diagnosis_count"),
         F.count_if(F.col("is_chronic")).alias("chronic_diagnosis_count")))
     pd_ = primary_diagnosis(diagnoses).select("encounter_id",
                                               F.col("diagnosis_code").alias("pd_code"))
     px = procedure_totals(procedures.where(F.col("encounter_id").isNotNull()))
-    e = _encounter_once(encounters)
-    return (e.join(dx, "encounter_id", "left").join(pd_, "encounter_id", "left")
-            .join(px, "encounter_id", "left").select(
+    measures = dx.join(pd_.where(F.col("encounter_id").isNotNull()), "encounter_id", "full").join(
+        px, "encounter_id", "full")
+    return (left_join_skip_null_keys(encounters, measures, "encounter_id").select(
                 "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date",
                 "visit_type", "department", "admission_type", "encounter_status",
                 "length_of_stay_days", "is_readmitted",
@@ -107,3 +113,17 @@ def fact_denials(denials: DataFrame, claims: DataFrame) -> DataFrame:
         F.datediff("appeal_resolution_date", "denial_date").alias("days_to_resolution"),
         (F.col("appeal_status") == "APPROVED").alias("is_appeal_won"),
         (F.col("final_outcome") == "WRITTEN OFF").alias("is_written_off"))
+
+
+def star_schema(models) -> dict[str, DataFrame]:
+    """All dimensions and facts by name, from a mapping that holds the staging tables."""
+    claims, denials, encounters = (models[f"stg_{name}"] for name in ("claims_billing", "denials", "encounters"))
+    return {
+        "dim_patient": dim_patient(models["stg_patients"]),
+        "dim_provider": dim_provider(models["stg_providers"]),
+        "dim_payer": dim_payer(claims),
+        "dim_date": dim_date(encounters, models["stg_procedures"], claims, denials),
+        "fact_claims": fact_claims(claims, denials, encounters),
+        "fact_encounters": fact_encounters(encounters, models["stg_diagnoses"], models["stg_procedures"]),
+        "fact_denials": fact_denials(denials, claims),
+    }

@@ -1,4 +1,4 @@
-"""Declared layout of the seven landing tables and their cleaning rules.
+"""Declared layout of the landing tables and their cleaning rules.
 
 One spec per entity drives the CSV header check, the load and the staging
 layer.  Raw columns are listed in delivered file order; every raw column is
@@ -15,6 +15,7 @@ LINEAGE = ("_source_file", "_loaded_at")
 
 # Cleaning rules for a staging column.
 TEXT, UPPER, LOWER, DATE, WHOLE, MONEY, BOOL = "text", "upper", "lower", "date", "whole", "money", "bool"
+LIST = "list"
 TYPED_RULES = (DATE, WHOLE, MONEY, BOOL)
 
 
@@ -46,13 +47,13 @@ class TableSpec:
 
 def _spec(raw_table, staging, key, raw_columns, columns):
     cols = tuple(Column(*c) for c in columns)
-    return TableSpec(raw_table, staging, key, tuple(raw_columns.split()), cols)
+    return TableSpec(raw_table, staging, key, tuple(raw_columns), cols)
 
 
 PATIENTS = _spec(
     "patients", "stg_patients", "patient_id",
-    "patient_id first_name last_name dob age gender ethnicity insurance_type marital_status "
-    "address city state zip phone email registration_date",
+    ("patient_id", "first_name", "last_name", "dob", "age", "gender", "ethnicity", "insurance_type",
+     "marital_status", "address", "city", "state", "zip", "phone", "email", "registration_date"),
     [("patient_id", "patient_id"), ("first_name", "first_name"), ("last_name", "last_name"),
      ("date_of_birth", "dob", DATE), ("age", "age", WHOLE), ("gender", "gender", UPPER),
      ("ethnicity", "ethnicity", UPPER), ("insurance_type", "insurance_type", UPPER),
@@ -62,7 +63,8 @@ PATIENTS = _spec(
 
 PROVIDERS = _spec(
     "providers", "stg_providers", "provider_id",
-    "provider_id name department specialty npi inhouse location years_experience contact_info email",
+    ("provider_id", "name", "department", "specialty", "npi", "inhouse", "location",
+     "years_experience", "contact_info", "email"),
     [("provider_id", "provider_id"), ("provider_name", "name"), ("department", "department"),
      ("specialty", "specialty"), ("npi", "npi"), ("is_inhouse", "inhouse", BOOL),
      ("location_state", "location", UPPER), ("years_experience", "years_experience", WHOLE),
@@ -70,8 +72,9 @@ PROVIDERS = _spec(
 
 ENCOUNTERS = _spec(
     "encounters", "stg_encounters", "encounter_id",
-    "encounter_id patient_id provider_id visit_date visit_type department reason_for_visit "
-    "diagnosis_code admission_type discharge_date length_of_stay status readmitted_flag",
+    ("encounter_id", "patient_id", "provider_id", "visit_date", "visit_type", "department",
+     "reason_for_visit", "diagnosis_code", "admission_type", "discharge_date", "length_of_stay",
+     "status", "readmitted_flag"),
     [("encounter_id", "encounter_id"), ("patient_id", "patient_id"), ("provider_id", "provider_id"),
      ("visit_date", "visit_date", DATE), ("visit_type", "visit_type", UPPER),
      ("department", "department"), ("reason_for_visit", "reason_for_visit"),
@@ -81,15 +84,16 @@ ENCOUNTERS = _spec(
 
 DIAGNOSES = _spec(
     "diagnoses", "stg_diagnoses", "diagnosis_id",
-    "diagnosis_id encounter_id diagnosis_code diagnosis_description primary_flag chronic_flag",
+    ("diagnosis_id", "encounter_id", "diagnosis_code", "diagnosis_description", "primary_flag",
+     "chronic_flag"),
     [("diagnosis_id", "diagnosis_id"), ("encounter_id", "encounter_id"),
      ("diagnosis_code", "diagnosis_code", UPPER), ("diagnosis_description", "diagnosis_description"),
      ("is_primary_diagnosis", "primary_flag", BOOL), ("is_chronic", "chronic_flag", BOOL)])
 
 PROCEDURES = _spec(
     "procedures", "stg_procedures", "procedure_id",
-    "procedure_id encounter_id procedure_code procedure_description procedure_date provider_id "
-    "procedure_cost",
+    ("procedure_id", "encounter_id", "procedure_code", "procedure_description", "procedure_date",
+     "provider_id", "procedure_cost"),
     [("procedure_id", "procedure_id"), ("encounter_id", "encounter_id"),
      ("procedure_code", "procedure_code"), ("procedure_description", "procedure_description"),
      ("procedure_date", "procedure_date", DATE), ("provider_id", "provider_id"),
@@ -97,8 +101,8 @@ PROCEDURES = _spec(
 
 CLAIMS = _spec(
     "claims_and_billing", "stg_claims_billing", "billing_id",
-    "billing_id patient_id encounter_id insurance_provider payment_method claim_id "
-    "claim_billing_date billed_amount paid_amount claim_status denial_reason",
+    ("billing_id", "patient_id", "encounter_id", "insurance_provider", "payment_method", "claim_id",
+     "claim_billing_date", "billed_amount", "paid_amount", "claim_status", "denial_reason"),
     [("billing_id", "billing_id"), ("patient_id", "patient_id"), ("encounter_id", "encounter_id"),
      ("payer_name", "insurance_provider", UPPER), ("payment_method", "payment_method", UPPER),
      ("claim_id", "claim_id"), ("claim_billing_date", "claim_billing_date", DATE),
@@ -107,8 +111,8 @@ CLAIMS = _spec(
 
 DENIALS = _spec(
     "denials", "stg_denials", "denial_id",
-    "claim_id denial_id denial_reason_code denial_reason_description denied_amount denial_date "
-    "appeal_filed appeal_status appeal_resolution_date final_outcome",
+    ("claim_id", "denial_id", "denial_reason_code", "denial_reason_description", "denied_amount",
+     "denial_date", "appeal_filed", "appeal_status", "appeal_resolution_date", "final_outcome"),
     [("claim_id", "claim_id"), ("denial_id", "denial_id"),
      ("denial_reason_code", "denial_reason_code", UPPER),
      ("denial_reason_description", "denial_reason_description"),
@@ -117,7 +121,22 @@ DENIALS = _spec(
      ("appeal_resolution_date", "appeal_resolution_date", DATE),
      ("final_outcome", "final_outcome", UPPER)])
 
-# Load order of the landing tables.
+PAYMENTS = _spec(
+    "payments", "stg_payments", "payment_id",
+    ("payment_id", "billing_id", "payment_date", "payment_amount", "payment_source"),
+    [("payment_id", "payment_id"), ("billing_id", "billing_id"), ("payment_date", "payment_date", DATE),
+     ("payment_amount", "payment_amount", MONEY), ("payment_source", "payment_source", UPPER)])
+
+APPEALS = _spec(
+    "appeals", "stg_appeals", "appeal_id",
+    ("appeal_id", "denial_id", "filed_date", "appeal_level", "documents", "peer_review", "filed_by"),
+    [("appeal_id", "appeal_id"), ("denial_id", "denial_id"), ("filed_date", "filed_date", DATE),
+     ("appeal_level", "appeal_level", UPPER), ("documents", "documents", LIST),
+     ("is_peer_reviewed", "peer_review", BOOL), ("filed_by", "filed_by", UPPER)])
+
+# The tables that are delivered and loaded together, in load order.
 TABLES = (PATIENTS, PROVIDERS, ENCOUNTERS, DIAGNOSES, PROCEDURES, CLAIMS, DENIALS)
 BY_RAW = {t.raw_table: t for t in TABLES}
-BY_STAGING = {t.staging: t for t in TABLES}
+
+# Payments and appeals reach their landing tables by another way.
+POSTED_TABLES = (PAYMENTS, APPEALS)

@@ -24,6 +24,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; it is an error if the path exists."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the plain files directly inside ``path``."""
     fs, hpath = _fs(spark, path)
@@ -90,41 +100,44 @@ class VersionedTable:
 class ModelStore:
     """Stores models as Parquet tables in a dev or prod namespace and exposes them to SQL.
 
-    Each refresh writes every model to a new run folder, then re-points the
-    catalog table ``revcycle_<namespace>.<model>`` (an external table, so
-    dropping its old definition never deletes data) and the session views
-    ``<namespace>_<model>`` and ``<model>`` at it.  A rerun therefore replaces
-    what readers see without appending to or deleting earlier output.
+    Each refresh writes its models to a new run folder and publishes them at the end,
+    all together: the catalog tables ``revcycle_<namespace>.<model>`` (external, so that
+    no data is ever deleted) and the session views ``<namespace>_<model>`` and ``<model>``
+    then point at the new files.  A refresh that fails before leaves everything as it
+    was.  Each table moves in one step, so readers always find it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "dev"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "dev", schema: str | None = None):
         if namespace not in ("dev", "prod"):
             raise ValueError("namespace must be 'dev' or 'prod'")
         self.spark = spark
         self.namespace = namespace
-        self.run_root = new_run_folder(f"{root.rstrip('/')}/{namespace}", "run")
+        self.database = f"revcycle_{namespace}" + (f"_{schema}" if schema else "")
+        self.run_root = new_run_folder(f"{root.rstrip('/')}/{namespace}", schema or "run")
+        self._written: dict[str, DataFrame] = {}
 
     def path(self, model: str) -> str:
         return f"{self.run_root}/{model}"
 
     def materialize(self, model: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the stored copy of ``model`` and return a frame reading it back."""
+        """Write ``df`` as the new copy of ``model`` and return a frame reading it back."""
         df.write.mode("errorifexists").parquet(self.path(model))
-        stored = self.spark.read.parquet(self.path(model))
-        self.publish(model, stored)
-        return stored
-
-    @property
-    def database(self) -> str:
-        return f"revcycle_{self.namespace}"
+        self._written[model] = self.spark.read.parquet(self.path(model))
+        return self._written[model]
 
-    def publish(self, model: str, df: DataFrame) -> None:
+    def publish(self) -> None:
+        """Let readers see everything written by this store."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{model}")
-        self.spark.sql(f"CREATE TABLE {self.database}.{model} USING parquet "
-                       f"LOCATION '{self.path(model)}'")
-        df.createOrReplaceTempView(f"{self.namespace}_{model}")
-        df.createOrReplaceTempView(model)
+        for model, df in self._written.items():
+            table = f"{self.database}.{model}"
+            if self.spark.catalog.tableExists(table) and self.spark.table(table).dtypes == df.dtypes:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{self.path(model)}'")
+                self.spark.catalog.refreshTable(table)
+            else:  # new, or with other columns than before
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(model)}'")
+            df.createOrReplaceTempView(f"{self.namespace}_{model}")
+            df.createOrReplaceTempView(model)
 
 
 class ScratchTables:

@@ -12,7 +12,7 @@ import duckdb
 
 from revcycle.sources.raw import RAW_TABLES
 
-EXTRA_TABLES = ("inbound_lines",)
+EXTRA_TABLES = ("inbound_lines", "payments", "appeals")
 
 
 def _norm(v):

@@ -89,8 +89,7 @@ def test_star_schema_grains(spark):
         assert df.count() == df.select(key).distinct().count()
     assert jobs.fact_claims(spark, root).count() == jobs.stg_claims_billing(spark, root).count()
     assert jobs.fact_denials(spark, root).count() == jobs.stg_denials(spark, root).count()
-    enc = jobs.stg_encounters(spark, root).where("encounter_id IS NOT NULL")
-    assert jobs.fact_encounters(spark, root).count() == enc.select("encounter_id").distinct().count()
+    assert jobs.fact_encounters(spark, root).count() == jobs.stg_encounters(spark, root).count()
 
 
 def test_dim_date_is_gapless(spark):

@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 # Jobs that run actions or write while building (loads, refreshes, streams,
 # models, checkpointed checks) are covered by their own tests.
-ACTING = {"models", "checkpointed_models", "staging_refresh", "revenue_models_refresh",
+ACTING = {"models", "bill_payment_ledger", "marts_refresh", "checkpointed_models", "staging_refresh", "revenue_models_refresh",
           "inbound_load", "inbound_load_restart", "claims_upsert_from_inbound",
           "stream_claims_current", "stream_open_balance_by_payer", "stream_denials_by_week",
           "stream_load_monitor", "denial_risk_model", "readmission_risk_model",
@@ -19,7 +19,8 @@ ACTING = {"models", "checkpointed_models", "staging_refresh", "revenue_models_re
 TOP_K = {"top_outstanding_bills", "high_cost_encounters"}
 # One-row sides (as-of dates, the initial load time) are joined without keys.
 ONE_ROW_SIDES = {"ar_ageing", "ar_ageing_by_payer", "late_arriving_bills",
-                 "unbilled_encounter_ageing"}
+                 "unbilled_encounter_ageing", "ar_ageing_by_payment_date", "receivables_roll_forward",
+                 "denial_root_causes", "deidentified_encounters"}
 
 NAMES = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                if fn.__module__ == jobs.__name__ and not name.startswith("_")

@@ -3,6 +3,9 @@
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from revcycle import jobs
 from revcycle.plans import refresh, risk
 from revcycle.plans.models import ALL_MODELS
@@ -53,6 +56,31 @@ def test_risk_models_meet_heldout_quality(spark):
     assert readmit.heldout_auc >= 0.64
 
 
+def test_marts_are_replaced_together(spark):
+    root = data_dir("odd")
+    tables = ("dim_patient", "dim_provider", "dim_payer", "dim_date", "fact_claims", "fact_encounters", "fact_denials")
+    folder = tempfile.mkdtemp(prefix="marts-")
+
+    def refresh_marts(from_root):
+        store = ModelStore(spark, folder, "dev", "marts")
+        return {r["model"]: r["row_count"] for r in refresh.marts_refresh(spark, RawTables(spark, from_root), store).collect()}
+
+    def stored():
+        return {name: spark.table(f"revcycle_dev_marts.{name}").count() for name in tables}
+    first = refresh_marts(root)
+    assert first == stored() == refresh_marts(root)
+    for fact, source in (("fact_claims", "stg_claims_billing"), ("fact_encounters", "stg_encounters"),
+                         ("fact_denials", "stg_denials")):
+        assert first[fact] == getattr(jobs, source)(spark, root).count()
+    # A refresh that fails on its way leaves the old set.
+    broken = ModelStore(spark, folder, "dev", "marts")
+    broken.materialize("dim_payer", spark.range(3))
+    with pytest.raises(AnalysisException):
+        refresh.marts_refresh(spark, {**RawTables(spark, root).all(), "denials": spark.range(1)}, broken)
+    assert stored() == first
+    assert refresh_marts(data_dir("sf0.001")) == stored() != first
+
+
 def test_stored_models_are_catalog_tables(spark):
     root = data_dir("sf0.001")
     store = ModelStore(spark, tempfile.mkdtemp(prefix="catalog-"), "prod")
