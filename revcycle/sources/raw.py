@@ -35,22 +35,6 @@ def with_lineage(df: DataFrame, loaded_at: str, source_file=None) -> DataFrame:
                      F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
 
 
-def append_raw(df: DataFrame, target: str) -> int:
-    """Append rows to a raw landing table folder and return how many were written.
-
-    The count is read from the footers of the Parquet files this write added
-    (their names carry the write job's id), so it is exactly what became
-    visible at commit; a failed write commits nothing.
-    """
-    from revcycle.sources.store import list_files
-    spark = df.sparkSession
-    before = set(list_files(spark, target))
-    df.write.mode("append").parquet(target)
-    added = [f for f in list_files(spark, target)
-             if f not in before and f.rsplit("/", 1)[-1].startswith("part-")]
-    return spark.read.parquet(*added).count() if added else 0
-
-
 def publish_views(frames: dict[str, DataFrame], prefix: str = "") -> None:
     """Expose each DataFrame to SQL as a session view named ``prefix + name``."""
     for name, df in frames.items():

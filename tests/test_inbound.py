@@ -6,7 +6,8 @@ from collections import Counter
 
 from revcycle import schemas
 from revcycle.sources import inbound
-from revcycle.sources.csv_files import file_header_audit, load_csv_directory
+from revcycle.sources.csv_files import control_totals, csv_scan, file_header_audit, load_csv_directory, write_csv
+from revcycle.sources.raw import publish_views
 from tests.conftest import data_dir
 
 PROVIDER_HEADER = ",".join(schemas.PROVIDERS.raw_columns)
@@ -152,11 +153,36 @@ def test_csv_directory_load(spark):
     assert inbound.LandingLoad(spark, target).read_table("denials").count() == 4
 
 
-def test_append_raw_counts_rows_and_publish_views(spark):
-    from revcycle.sources.raw import append_raw, publish_views
-    target = tempfile.mkdtemp(prefix="append-") + "/denials"
+def test_published_views_are_readable_by_sql(spark):
     raw = spark.read.parquet(data_dir("sf0.001") + "/denials.parquet")
-    assert append_raw(raw, target) == raw.count()
-    assert append_raw(raw, target) == raw.count()
-    publish_views({"landed_denials": spark.read.parquet(target)})
-    assert spark.sql("SELECT count(*) FROM landed_denials").collect()[0][0] == 2 * raw.count()
+    publish_views({"landed_denials": raw})
+    assert spark.sql("SELECT count(*) FROM landed_denials").collect()[0][0] == raw.count()
+
+
+def test_csv_files_keep_every_character(spark):
+    # Made-up values that break naive CSV readers.
+    values = [None, "", " NULL", "NULL", "Null", "NaN", " a, b ", 'say "hi"', '"', '""', "C:\\new\\", "two\nlines",
+              "crlf\r\nend", "\r", "\t", "ü漢😀", ",", "\\\"", "#x", "'"]
+    spec = schemas.APPEALS
+    rows = [(f"A{i}", v, v, "x", v, None, v) for i, v in enumerate(values)]
+    folder = tempfile.mkdtemp(prefix="csv-round-") + "/appeals"
+    write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in spec.raw_columns)).repartition(3), spec, folder)
+    back = csv_scan(spark, folder, spec, "2025-01-02 03:04:05")
+    empty = lambda v: None if v in ("", "NULL", "null", "NaN") else v
+    assert sorted(tuple(r)[:7] for r in back.collect()) == sorted(tuple(map(empty, row)) for row in rows)
+    assert back.where("_source_file like 'part-%.csv.gz'").count() == len(values)
+
+
+def test_control_totals_count_only_this_load(spark):
+    folder, target = tempfile.mkdtemp(prefix="csv-totals-"), tempfile.mkdtemp(prefix="csv-landed-")
+    # Made-up deliveries, one record over two lines; another load has filled the tables before.
+    with open(f"{folder}/diagnoses_1.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(schemas.DIAGNOSES.raw_columns) + '\r\n"D1","E1","é😀","two\nlines",NULL,\r\nD2,,,,,\r\n')
+    load_csv_directory(spark, folder, target, "2025-01-01 00:00:00")
+    load_csv_directory(spark, folder, target, "2025-01-02 00:00:00")
+    totals = {(r["table_name"], r["column_name"]): tuple(r)[2:]
+              for r in control_totals(inbound.LandingLoad(spark, target, "2025-01-02 00:00:00")).collect()}
+    assert len(totals) == sum(len(spec.raw_columns) for spec in schemas.TABLES)
+    assert [totals["diagnoses", c] for c in schemas.DIAGNOSES.raw_columns] == [
+        (2, 2, 4), (2, 1, 2), (2, 1, 2), (2, 1, 9), (2, 0, 0), (2, 0, 0)]
+    assert totals["patients", "email"] == (0, 0, 0)
