@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from revcycle import schemas
 from revcycle.functions import pseudonyms
 from revcycle.plans import (
-    clinical, current, identity, payments, quality, raw_profiles, receivables, refresh, research, revenue, risk, star,
+    clinical, current, dashboards, identity, payments, quality, raw_profiles, receivables, refresh, research, revenue,
+    risk, star,
 )
 from revcycle.plans.models import ALL_MODELS, RevenueModels
 from revcycle.session import ensure_checkpoint_dir
@@ -265,6 +266,17 @@ def denial_root_causes(spark: SparkSession, root: str) -> DataFrame:
     return receivables.denial_root_causes(m["stg_claims_billing"], m["stg_encounters"], m["stg_diagnoses"])
 
 
+def revenue_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return dashboards.revenue_kpi_cube(m["claim_payment_summary"], m["stg_encounters"])
+
+
+def cycle_step_times(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return dashboards.cycle_step_times(m["stg_claims_billing"], m["stg_encounters"], m["stg_denials"], m["stg_appeals"],
+                                       m["stg_payments"])
+
+
 # Clinical, patient and provider reports.
 
 def unbilled_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -327,6 +339,12 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.patient_identity_clusters(models(spark, root)["stg_patients"])
 
 
+def person_master(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return identity.person_master(identity.patient_identity_clusters(m["stg_patients"]), m["stg_patients"],
+                                  m["stg_encounters"], m["claim_payment_summary"])
+
+
 # Raw-table profiles.
 
 def raw_source_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -445,14 +463,14 @@ def stream_claims_current(spark: SparkSession, root: str) -> DataFrame:
 def stream_open_balance_by_payer(spark: SparkSession, root: str) -> DataFrame:
     _, rollups = current_state.run_current_table(
         spark, raw_path(root, "claims_and_billing"), _scratch(spark, "stream-balance"),
-        schemas.CLAIMS, rollup=current_state.open_balance_by_payer)
+        schemas.CLAIMS, rollup=current_state.OPEN_BALANCE)
     return rollups.read()
 
 
 def stream_denials_by_week(spark: SparkSession, root: str) -> DataFrame:
     _, rollups = current_state.run_current_table(
         spark, raw_path(root, "denials"), _scratch(spark, "stream-denials"),
-        schemas.DENIALS, rollup=current_state.denials_by_week)
+        schemas.DENIALS, rollup=current_state.DENIALS_BY_WEEK)
     return rollups.read()
 
 

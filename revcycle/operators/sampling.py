@@ -12,6 +12,8 @@ is therefore never sorted in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def sample_per_group(df: DataFrame, group: str, rate: float, seed: int) -> DataF
     before = F.coalesce(F.sum("__n").over(w.orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     plan = (counts.select(group, "__b", "__n", before.alias("__before"),
-                          F.ceil(F.sum("__n").over(w) * F.lit(rate)).alias("__k"))
+                          F.ceil(F.sum("__n").over(w) * F.lit(Decimal(str(rate)))).alias("__k"))
             .where(F.col("__before") < F.col("__k"))
             .select(F.col(group).alias("__g"), "__b",
                     (F.col("__before") + F.col("__n") <= F.col("__k")).alias("__whole"),

@@ -78,15 +78,26 @@ class VersionedTable:
                 out.append((int(m.group(1)), name))
         return sorted(out)
 
-    def latest_version(self) -> int | None:
-        committed = self._committed()
-        return committed[-1][0] if committed else None
-
-    def read(self) -> DataFrame | None:
-        committed = self._committed()
-        if not committed:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{committed[-1][1]}")
+    def latest_version(self, until: int | None = None) -> int | None:
+        committed = [n for n, _ in self._committed() if until is None or n <= until]
+        return committed[-1] if committed else None
+
+    def paths(self, first: int, last: int | None = None) -> list[str]:
+        """Folders of the committed snapshots numbered from ``first`` to ``last`` or the newest."""
+        return [f"{self.path}/{name}" for n, name in self._committed() if n >= first and (last is None or n <= last)]
+
+    def size(self, paths: list[str]) -> int:
+        """Bytes stored in some of the snapshots."""
+        total = 0
+        for path in paths:
+            fs, hpath = _fs(self.spark, path)
+            total += fs.getContentSummary(hpath).getLength()
+        return total
+
+    def read(self, until: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot, or the newest numbered up to ``until``."""
+        committed = [name for n, name in self._committed() if until is None or n <= until]
+        return self.spark.read.parquet(f"{self.path}/{committed[-1]}") if committed else None
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         if version is None:

@@ -2,25 +2,41 @@
 
 Raw rows are read as a stream (any order, any batch size).  Each micro-batch
 is merged into a stored current-version table (see ``plans.current``): the
-stored winner per key only changes when a row that ranks higher arrives, so a
-stale version arriving after a newer one never overwrites it.  The stream's
-checkpoint records which input has been processed, and every batch writes a
-new committed snapshot numbered by its batch id, so a restart neither loses
-nor repeats rows: a re-run batch merges into the snapshot that may already
-contain it, which changes nothing.
+winner of a key only changes when a row that ranks higher arrives, so a stale
+version arriving after a newer one never overwrites it.  The stream's
+checkpoint records which input has been processed, and every batch commits
+under its batch id, so a restart neither loses nor repeats rows: a batch that
+runs again starts from the state before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle import schemas
 from revcycle.functions.ratios import money_sum
 from revcycle.plans.claims import claim_payment_summary
-from revcycle.plans.current import CurrentTable
+from revcycle.plans.current import CurrentTable, Rollup, changed_rows
 from revcycle.sources.store import VersionedTable, is_dir
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, not in the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
 
 def raw_stream(spark: SparkSession, path: str, spec: schemas.TableSpec,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,13 +55,13 @@ def raw_stream(spark: SparkSession, path: str, spec: schemas.TableSpec,
 
 
 def run_current_table(spark: SparkSession, source_path: str, state_root: str,
-                      spec: schemas.TableSpec, rollup=None, available_now: bool = True,
+                      spec: schemas.TableSpec, rollup: Rollup | None = None, available_now: bool = True,
                       max_files_per_trigger: int | None = 1000):
     """Stream ``source_path`` into the current table under ``state_root``.
 
-    ``rollup`` (cleaned current table -> DataFrame), if given, is recomputed
-    after every batch and stored as its own snapshot, so readers always see a
-    rollup consistent with the current table.  A backlog is worked off in batches
+    ``rollup``, if given, is kept up to date by what each batch changes: the rows of
+    its keys before and after the merge.  Every batch stores its totals as a snapshot.
+    A backlog is worked off in batches
     of ``max_files_per_trigger`` files, and a restart goes on after the last one.
     Returns the current table and the rollups.
     """
@@ -53,9 +69,11 @@ def run_current_table(spark: SparkSession, source_path: str, state_root: str,
     rollups = VersionedTable(spark, f"{state_root}/rollup")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current.merge(batch, version=batch_id + 1)
+        version = batch_id + 1
         if rollup is not None:
-            rollups.write(rollup(current.cleaned()), version=batch_id + 1)
+            before, after = changed_rows(current, batch, version)
+            rollups.write(rollup.updated(rollups.read(version - 1), before, after), version)
+        current.merge(batch, version)
 
     writer = (raw_stream(spark, source_path, spec, max_files_per_trigger).writeStream
               .foreachBatch(merge_batch)
@@ -84,13 +102,17 @@ def denials_by_week(cleaned_denials: DataFrame) -> DataFrame:
                  money_sum("denied_amount").cast("decimal(28,2)").alias("denied_total")))
 
 
+OPEN_BALANCE = Rollup(("payer_name",), open_balance_by_payer)
+DENIALS_BY_WEEK = Rollup(("denial_reason_code", "week_start"), denials_by_week)
+
+
 def load_monitor(spark: SparkSession, source_path: str, state_root: str,
                  spec: schemas.TableSpec = schemas.CLAIMS, watermark: str | None = None) -> DataFrame:
     """Rows and distinct raw keys per load hour and file, maintained by two stateful streams.
 
     Row counts are a streaming aggregation; distinct keys are a streaming
-    de-duplication of (hour, file, key) followed by a count, both kept in the
-    state store under the checkpoint.  Without a watermark the de-duplication
+    de-duplication of (hour, file, key) followed by a count, both kept on disk in
+    the state store under the checkpoint.  Without a watermark the de-duplication
     state keeps every distinct key, which is exact for any arrival order; a
     watermark bounds it when late rows older than the delay may be dropped.
     Each stream writes its running counts as snapshots; the result joins them.
@@ -117,9 +139,10 @@ def load_monitor(spark: SparkSession, source_path: str, state_root: str,
                 batch = previous.join(batch.select(*groups), groups, "left_anti").unionByName(batch)
             table.write(batch, version=batch_id + 1)
 
-        (agg.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", f"{state_root}/checkpoint_{name}")
-         .trigger(availableNow=True).start().awaitTermination())
+        with state_on_disk(spark):
+            (agg.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", f"{state_root}/checkpoint_{name}")
+             .trigger(availableNow=True).start().awaitTermination())
     rows_t = tables["rows"].read()
     keys_t = tables["keys"].read()
     if keys_t is None:

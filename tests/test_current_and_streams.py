@@ -6,8 +6,9 @@ from collections import Counter
 
 from revcycle import schemas
 from revcycle.plans.claims import claim_payment_summary
-from revcycle.plans.current import CurrentTable
+from revcycle.plans.current import CurrentTable, changed_rows
 from revcycle.plans.staging import stg_claims_billing, stg_denials
+from revcycle.sources.store import VersionedTable
 from revcycle.streaming import current_state
 from tests.conftest import data_dir
 
@@ -37,6 +38,31 @@ def test_merge_in_any_order_equals_staging_and_is_idempotent(spark):
         assert _rows(table.cleaned()) == expected
 
 
+def test_merges_append_their_batch_until_it_outweighs_the_table(spark):
+    raw = spark.read.parquet(data_dir("odd") + "/claims_and_billing.parquet")
+    table = CurrentTable(spark, tempfile.mkdtemp(prefix="current-"), schemas.CLAIMS, merges_to_compact=2)
+    table.merge(raw)
+    table.merge(raw)                         # written anew: both batches are alike
+    assert table.compacted.latest_version() == 1
+    for _ in range(3):
+        table.merge(raw.limit(5))
+    assert table.compacted.latest_version() == 1
+    assert table.batches.size(table.batches.paths(2)) < table.batches.size(table.batches.paths(0, 0))
+    assert _rows(table.cleaned()) == _rows(stg_claims_billing(raw))
+
+
+def test_a_batch_that_runs_again_leaves_its_rollup_right(spark):
+    raw = spark.read.parquet(data_dir("odd") + "/claims_and_billing.parquet")
+    table = CurrentTable(spark, tempfile.mkdtemp(prefix="current-"), schemas.CLAIMS, merges_to_compact=2)
+    totals = VersionedTable(spark, tempfile.mkdtemp(prefix="totals-"))
+    for version, chunk in enumerate(_chunks(raw, 3), start=1):
+        for _ in range(2):                   # the second time as after a crash before the commit
+            before, after = changed_rows(table, chunk, version)
+            totals.write(current_state.OPEN_BALANCE.updated(totals.read(version - 1), before, after), version)
+            table.merge(chunk, version)
+    assert _rows(totals.read()) == _rows(current_state.open_balance_by_payer(stg_claims_billing(raw)))
+
+
 def test_stream_survives_restart_and_late_versions(spark):
     raw = spark.read.parquet(data_dir("odd") + "/claims_and_billing.parquet")
     source = tempfile.mkdtemp(prefix="stream-src-")
@@ -46,13 +72,13 @@ def test_stream_survives_restart_and_late_versions(spark):
     # stream continues from its checkpoint.
     for i, chunk in enumerate(chunks[:2]):
         chunk.coalesce(1).write.parquet(f"{source}/part={i:03d}")
-    current_state.run_current_table(spark, source, state, schemas.CLAIMS)
+    current_state.run_current_table(spark, source, state, schemas.CLAIMS, rollup=current_state.OPEN_BALANCE)
     for i, chunk in enumerate(chunks[2:], start=2):
         chunk.coalesce(1).write.parquet(f"{source}/part={i:03d}")
     table, rollups = current_state.run_current_table(
-        spark, source, state, schemas.CLAIMS, rollup=current_state.open_balance_by_payer,
+        spark, source, state, schemas.CLAIMS, rollup=current_state.OPEN_BALANCE,
         max_files_per_trigger=1)
-    assert table.table.latest_version() == len(chunks) - 1  # two files at first, then one a batch
+    assert table.batches.latest_version() == len(chunks) - 1  # two files at first, then one a batch
     assert _rows(table.cleaned()) == _rows(stg_claims_billing(raw))
     expected_balance = current_state.open_balance_by_payer(stg_claims_billing(raw))
     assert _rows(rollups.read()) == _rows(expected_balance)

@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 # Jobs that run actions or write while building (loads, refreshes, streams,
 # models, checkpointed checks) are covered by their own tests.
-ACTING = {"models", "bill_payment_ledger", "marts_refresh", "checkpointed_models", "staging_refresh", "revenue_models_refresh",
+ACTING = {"models", "bill_payment_ledger", "marts_refresh", "person_master", "checkpointed_models", "staging_refresh", "revenue_models_refresh",
           "inbound_load", "inbound_load_restart", "claims_upsert_from_inbound",
           "stream_claims_current", "stream_open_balance_by_payer", "stream_denials_by_week",
           "stream_load_monitor", "denial_risk_model", "readmission_risk_model",

@@ -80,3 +80,10 @@ def test_audit_sample_size_and_reproducibility(spark):
     assert sorted(tuple(r) for r in shuffled.collect()) == rows
     other = revenue.claim_audit_sample(claims, rate=0.05, seed=12)
     assert sorted(tuple(r) for r in other.collect()) != rows
+
+
+def test_sample_size_is_exact_for_any_rate(spark):
+    from revcycle.operators.sampling import sample_per_group
+    rows = spark.range(100).withColumn("g", F.lit("a"))
+    for rate, size in ((0.07, 7), (0.14, 14), (0.071, 8), (1.0, 100)):
+        assert sample_per_group(rows, "g", rate, seed=1).count() == size
