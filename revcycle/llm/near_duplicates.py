@@ -54,7 +54,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, spread) of every document.
 
     `set_id` is null for an empty set; `spread` counts the shingles in each part
-    of the hash range.
+    of the hash range, up to the largest short.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +64,13 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array([n for n, _, _ in found], pa.int64()),
                      pa.array([i for _, i, _ in found], pa.int64()),
-                     pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([c for _, _, c in found]), pa.int32()),
-                                                       SPREAD).cast(pa.list_(pa.int32()))],
+                     pa.FixedSizeListArray.from_arrays(
+                         pa.array(np.minimum(np.concatenate([c for _, _, c in found]), 32767), pa.int16()),
+                         SPREAD).cast(pa.list_(pa.int16()))],
                     ["doc_id", "n_shingles", "set_id", "spread"])
     id_type = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, set_id long, spread array<int>")
+        run, f"doc_id {id_type}, n_shingles long, set_id long, spread array<short>")
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -164,7 +165,9 @@ def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -
 
     texts = likely_members(docs.select("doc_id", "text"), "doc_id", one_each)
     texts = texts.join(one_each, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
-    return stored(texts.mapInArrow(run, "set_id long, shingles array<long>"), "shingle-sets")
+    found = stored(texts.mapInArrow(run, "set_id long, shingles array<long>"), "shingle-sets")
+    # Rows that repeat a doc_id bring their set, or another, once more.
+    return found if found.count() == one_each.count() else stored(found.dropDuplicates(["set_id"]), "distinct-sets")
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -179,7 +182,7 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
         return known.select(F.col("set_id").alias(name), F.col("spread").alias(f"spread_{name}"),
                             F.col("n_shingles").alias(f"n_{name}"))
 
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
     near = stored(pairs.join(spread("a"), "a").join(spread("b"), "b")
                   .where(apart <= F.col("n_a") + F.col("n_b") - 2 * _least_common(F.col("n_a"), F.col("n_b"), percent))
                   .select("a", "b"), "filtered-pairs")
