@@ -2,8 +2,9 @@
 
 Every item is compared with the windows of a document that have as many words
 as the item.  Windows and items get a SimHash fingerprint of their word
-shingles.  Fingerprints are cut into one block more than the radius, so any two
-within the radius agree in a block, and a plain join on blocks finds them all.
+shingles.  Fingerprints are cut into blocks so that any two within the radius
+differ in few bits of some block.  Each item is entered under all values that
+close to its blocks, and a plain join on block values finds every such pair.
 The pairs found are then compared shingle by shingle.
 
 Most windows share no shingle with any item.  A bitmap of fixed size, sent to
@@ -13,6 +14,7 @@ all tasks, passes only those that could still reach the similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from revcycle.llm.bitmaps import BITS, collect_bitmap, contains
 from revcycle.llm.hashing import mix, shingle_hashes, text_blocks, word_hashes
 from revcycle.llm.storage import stored
 
-# 128 bits in 32 blocks: every pair within a distance of 31 shares a block.
-BLOCKS, BLOCK_BITS = 32, 4
+# 128 bits in 8 blocks of 16: two fingerprints that differ in at most 31 bits differ in
+# at most 3 bits of some block.  Few others do.
+RADIUS, BLOCKS, BLOCK_BITS = 31, 8, 16
+FLIPS = [sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
 
 PIECE = "words int, high long, low long, shingles binary"
 
@@ -152,7 +156,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, perce
     similarity, its first word (from 0) and its number of words.  Words ignore
     the case of A to Z; items with fewer than `width` words must occur exactly.
     Missing texts and items without words match nothing.  Of equally similar
-    windows the first is given; rows that repeat an id count as one document.
+    windows the first is given; rows that repeat an id count as one document, items
+    that repeat one (or have none) as one item.  Edited passages are found as long as
+    their fingerprints differ in at most 31 of 128 bits, which at a similarity of 0.8
+    nearly all do.
     """
     items = stored(_items(benchmark, width), "benchmark-items")
     lengths = sorted(r[0] for r in items.select("words").distinct().collect())
@@ -166,13 +173,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, perce
 
     # Equal windows, as in copies of a leaked passage, are looked up once.
     distinct = windows.select("words", "high", "low").distinct()
-    other = blocks(items, "item_id").withColumnsRenamed({"high": "item_high", "low": "item_low"})
+    flips = docs.sparkSession.createDataFrame([(FLIPS,)], "flips array<int>")
+    other = (blocks(items, "item_id").withColumnsRenamed({"high": "item_high", "low": "item_low"})
+             .crossJoin(F.broadcast(flips)).withColumn("flip", F.explode("flips"))
+             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flips", "flip"))
     distance = F.bit_count(F.col("high").bitwiseXOR(F.col("item_high"))) + F.bit_count(
         F.col("low").bitwiseXOR(F.col("item_low")))
-    near = (blocks(distinct).join(other, ["words", "block", "value"]).where(distance < BLOCKS)
+    near = (blocks(distinct).join(other, ["words", "block", "value"]).where(distance <= RADIUS)
             .select("words", "high", "low", "item_id").distinct())
-    shingles = items.select("item_id", "words", F.col("shingles").alias("item_shingles"))
-    pairs = windows.join(near, ["words", "high", "low"]).join(shingles, ["item_id", "words"])
+    shingles = items.select(F.col("item_id").alias("_item"), F.col("words").alias("_words"),
+                            F.col("shingles").alias("item_shingles"))
+    pairs = windows.join(near, ["words", "high", "low"]).join(
+        shingles, F.col("item_id").eqNullSafe(F.col("_item")) & (F.col("words") == F.col("_words")))
     id_types = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     found = pairs.select("doc_id", "item_id", "start", "words", "shingles", "item_shingles").mapInArrow(
         _compare(percent), "doc_id {}, item_id {}, start int, words int, similarity double".format(*id_types))
