@@ -125,8 +125,16 @@ def in_test_fold(doc_id: str = "doc_id") -> F.Column:
 
 
 def sampled(rows: DataFrame, limit: int, *by: str) -> DataFrame:
-    """At most `limit` of the rows, chosen by a hash, so every run takes the same ones."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(limit)
+    """At most `limit` of the rows, chosen by a hash, so every run takes the same ones.
+
+    A threshold on the hash leaves a few more than that, which are then cut to the
+    limit, so that no task sees the rows of all partitions.
+    """
+    chance, count = F.xxhash64(*by), rows.count()
+    if count > 2 * limit + 1000:
+        share = (limit + 8 * limit ** 0.5 + 100) / count
+        rows = rows.where(chance < int((share - 0.5) * 2 ** 64))
+    return rows.orderBy(chance, *by).limit(limit)
 
 
 def fit(sample: DataFrame, features: Features,
@@ -148,16 +156,22 @@ def fit(sample: DataFrame, features: Features,
     return np.frombuffer(found[0]["weights"], dtype=np.float32), found[0]["bias"]
 
 
-def with_score(docs: DataFrame, features: Features, weights: np.ndarray, bias: float) -> DataFrame:
-    """Add the chance of label 1 to every row as `_score`, reading whole texts."""
+def with_margin(docs: DataFrame, features: Features, weights: np.ndarray) -> DataFrame:
+    """Add the summed weights of every row's features as `_margin`, reading whole texts."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.array([model.value[slots].sum(dtype=np.float64) for slots in features.of(batch.column("text"))])
-            yield batch.append_column("_score", pa.array(sigmoid(sums + bias), pa.float64()))
+            sums = [model.value[slots].sum(dtype=np.float64) for slots in features.of(batch.column("text"))]
+            yield batch.append_column("_margin", pa.array(sums, pa.float64()))
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_margin", DoubleType())]))
+
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_score", DoubleType())]))
+def with_score(docs: DataFrame, bias: float) -> DataFrame:
+    """Turn `_margin` into the chance of label 1, as `_score`."""
+    margin = F.least(F.greatest(F.col("_margin") + bias, F.lit(-500.0)), F.lit(500.0))
+    return docs.withColumn("_score", 1 / (1 + F.exp(-margin))).drop("_margin")
 
 
 def verdicts(scored: DataFrame, threshold: float) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm import linear
 from revcycle.llm.hashing import word_hashes
+from revcycle.llm.storage import stored
 
 
 def _shapes() -> np.ndarray:
@@ -34,39 +35,45 @@ def _repeats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.arange(level) for level in np.clip(np.ceil(np.log2(share + 1e-9) + 8), 0, 8).astype(np.int64)]
 
 
-def boundary(scores: np.ndarray, prior: float) -> float:
-    """The score between bad and good texts of a sample in which a share `prior` is good.
+def class_prior(trusted: np.ndarray, corpus: np.ndarray) -> float:
+    """The share of good texts in the corpus, from scores that rank good texts high.
 
-    It lies in the widest gap near that quantile, as the sample's own share of
-    good texts differs a little from the prior.
+    Good texts score alike whether trusted or not.  About nine tenths of the trusted ones
+    reach some score, and so does the same share of the corpus's good texts.
     """
-    ranked = np.sort(scores)
-    at, slack = (1 - prior) * len(ranked), 2 * np.sqrt(prior * (1 - prior) * len(ranked)) + 1
-    near = ranked[max(0, int(at - slack)):int(at + slack) + 1]
-    if len(near) < 2:
-        return 0.0
-    widest = int(np.argmax(np.diff(near)))
-    return float(near[widest] + near[widest + 1]) / 2
+    high = np.quantile(trusted, 0.1)
+    return float(np.clip((corpus >= high).mean() / (trusted >= high).mean(), 0.01, 0.99))
 
 
 FEATURES = linear.Features(_shapes(), lengths=(1, 2, 3, 4), bits=16, extra=_repeats)
 
 
-def _fitted(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of the classifier."""
-    known = labels.where(~linear.in_test_fold() & F.col("quality").isin(0, 1))
-    prior = known.agg(F.avg("quality")).first()[0]
-    trusted = linear.sampled(known.where("quality = 1").select("doc_id"), sample_rows, "doc_id")
-    corpus = linear.sampled(docs.where(~linear.in_test_fold()).select("doc_id"), sample_rows, "doc_id")
+# Texts are counted by margin in bins of this width, up to a margin of BINS / 2 bins.
+BIN, BINS = 0.02, 10_000
+# How far the estimated share of good texts may be off.
+SLACK = 0.03
+
+
+def _fitted(texts: DataFrame, trusted_ids: DataFrame, sample_rows: int) -> np.ndarray:
+    """Weights of the classifier, from trusted texts and texts drawn from the corpus."""
+    trusted = linear.sampled(trusted_ids, sample_rows, "doc_id")
+    corpus = linear.sampled(texts.where(~linear.in_test_fold()).select("doc_id"), sample_rows, "doc_id")
     chosen = trusted.withColumn("label", F.lit(1)).unionAll(corpus.withColumn("label", F.lit(0)))
     # At most 2 * sample_rows small rows are broadcast.
-    sample = docs.join(F.broadcast(chosen.withColumnRenamed("doc_id", "_id")),
-                       F.col("doc_id") == F.col("_id")).select("text", "label")
+    sample = texts.join(F.broadcast(chosen.withColumnRenamed("doc_id", "_id")),
+                        F.col("doc_id") == F.col("_id")).select("text", "label")
 
     def learn(examples: linear.Examples, is_trusted: np.ndarray) -> tuple[np.ndarray, float]:
-        share = is_trusted.mean()
+        share, size = is_trusted.mean(), np.ones(1 << FEATURES.bits, dtype=np.float32)
         if not 0 < share < 1:
-            return np.zeros(1 << FEATURES.bits), 0.0
+            return 0 * size, 0.0
+
+        # First tell trusted texts from the corpus, only to see how much of it is like them.
+        weights, _ = linear.train(examples, size, lambda rows, scores: linear.sigmoid(scores) - is_trusted[rows],
+                                  steps=150, batch_rows=1024, decay=1e-3)
+        slots, owner = examples.batch(np.arange(len(examples)))
+        scores = np.bincount(owner, weights[slots], len(examples))
+        prior = class_prior(scores[is_trusted == 1], scores[is_trusted == 0])
 
         def gradient(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
             good = is_trusted[rows] == 1
@@ -77,30 +84,68 @@ def _fitted(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.nd
                 return -np.where(good, -prior * chance / share, chance / (1 - share))
             return np.where(good, prior * (chance - 1) / share - prior * chance / share, chance / (1 - share))
 
-        weights, _ = linear.train(examples, np.ones(1 << FEATURES.bits, dtype=np.float32), gradient,
-                                  steps=440, batch_rows=1024, decay=1e-3)
-        slots, owner = examples.batch(np.flatnonzero(is_trusted == 0))
-        return weights, -boundary(np.bincount(owner, weights[slots], (is_trusted == 0).sum()), prior)
+        return linear.train(examples, size, gradient, steps=440, batch_rows=1024, decay=1e-3)
+
+    return linear.fit(sample, FEATURES, learn)[0]
 
-    return linear.fit(sample, FEATURES, learn)
+
+def boundary(counts: np.ndarray, good_share: float) -> float:
+    """The bin between bad and good texts, given how many texts each bin of margins has.
+
+    It lies in the middle of the emptiest stretch near the quantile that the share of
+    good texts names, as that share is an estimate.
+    """
+    below = np.cumsum(counts) / max(1, counts.sum())
+    near = np.flatnonzero((below >= 1 - good_share - SLACK) & (np.append(0, below[:-1]) <= 1 - good_share + SLACK))
+    if not len(near):
+        return len(counts) / 2
+    fewest = near[counts[near] == counts[near].min()]
+    stretches = np.split(fewest, np.flatnonzero(np.diff(fewest) > 1) + 1)
+    longest = max(stretches, key=len)
+    return (longest[0] + longest[-1] + 1) / 2
+
+
+def _scored(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """The documents with `_score`; prior and boundary come from all that may be learned from."""
+    trusted = labels.where(~linear.in_test_fold() & (F.col("quality") == 1)).select("doc_id")
+    weights = _fitted(docs.select("doc_id", "text"), trusted, sample_rows)
+    scored = stored(linear.with_margin(docs, FEATURES, weights), "quality-margins")
+    place = F.least(F.greatest(F.floor(F.col("_margin") / BIN) + BINS // 2, F.lit(0)), F.lit(BINS - 1)).cast("int")
+    bins = scored.where(~linear.in_test_fold()).select("doc_id", place.alias("bin"))
+    known = trusted.select(F.col("doc_id").alias("_id")).distinct()
+    # At most two counts per bin reach the driver.
+    found = (bins.join(known, F.col("doc_id") == F.col("_id"), "left")
+             .groupBy("bin").agg(F.count(F.lit(1)).alias("all"), F.count("_id").alias("trusted")).collect())
+    counts = np.zeros((2, BINS), dtype=np.int64)
+    for row in found:
+        counts[:, row["bin"]] = row["all"], row["trusted"]
+    if not counts[1].any():
+        return linear.with_score(scored.withColumn("_margin", F.lit(0.0)), 0.0)
+    places = np.arange(BINS)
+    good = class_prior(np.repeat(places, _thousandths(counts[1])), np.repeat(places, _thousandths(counts[0])))
+    return linear.with_score(scored, (BINS / 2 - boundary(counts[0], good)) * BIN)
+
+
+def _thousandths(counts: np.ndarray, parts: int = 100_000) -> np.ndarray:
+    """Counts scaled down to about `parts` in all, keeping their running shares."""
+    upto = np.cumsum(counts)
+    return np.diff(upto * min(parts, upto[-1]) // upto[-1], prepend=0)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
                    threshold: float = 0.3) -> DataFrame:
     """Score every whole text for quality: (doc_id, held_out, score, predicted).
 
-    Learns from at most `sample_rows` trusted good texts and as many texts drawn
-    from the corpus, none of them held out.  The class prior is the share of
-    good texts among the labels that may be learned from; it also sets which
-    score is one half.  A score is the chance that a text is good.  Empty and
-    missing texts get the score of a text without features.  Without trusted
-    texts every score is one half.
+    The weights are fitted on at most `sample_rows` trusted good texts and as many
+    texts drawn from the corpus, none of them held out.  Bad labels aren't used.  How
+    much of the corpus is good, and so which score is one half, follows from the
+    scores of all documents that aren't held out.  A score is the chance that a text
+    is good.  Empty and missing texts get the score of a text without features.
+    Without trusted texts every score is one half.
     """
-    model = _fitted(docs, labels, sample_rows)
-    return linear.verdicts(linear.with_score(docs.select("doc_id", "text"), FEATURES, *model), threshold)
+    return linear.verdicts(_scored(docs.select("doc_id", "text"), labels, sample_rows), threshold)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, threshold: float = 0.3) -> DataFrame:
     """The documents that `quality_scores` takes for good text, with all their columns."""
-    scored = linear.with_score(docs, FEATURES, *_fitted(docs, labels, sample_rows))
-    return scored.where(F.col("_score") >= threshold).drop("_score")
+    return _scored(docs, labels, sample_rows).where(F.col("_score") >= threshold).drop("_score")

@@ -45,7 +45,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000,
     chosen = linear.sampled(known.where("label = 1"), sample_rows, "_id").unionAll(
         linear.sampled(known.where("label = 0"), sample_rows, "_id"))
     # At most 2 * sample_rows small rows are broadcast.
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+    texts = docs.select("doc_id", "text")
+    sample = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
 
     def learn(examples: linear.Examples, truth: np.ndarray) -> tuple[np.ndarray, float]:
         if len(set(truth)) < 2:
@@ -58,4 +59,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000,
             linear.sigmoid(scores) - truth[rows]), bias=odds)
 
     weights, bias = linear.fit(sample, FEATURES, learn)
-    return linear.verdicts(linear.with_score(docs.select("doc_id", "text"), FEATURES, weights, bias), threshold)
+    return linear.verdicts(linear.with_score(linear.with_margin(texts, FEATURES, weights), bias), threshold)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revcycle.llm import (bitmaps, decontamination, language_model, near_duplicates, quality, repeated_spans,
                           toxicity)
 
-DOCS = "doc_id long, text string, source string, score double, `key` int, word string"
+DOCS = "doc_id long, text string, label string, score double, `key` int, word string"
 WORDS = [a + b for a in "ba de ki lo mu na pe ri".split() for b in "s t n lo ra mi dor".split()]
 
 
@@ -97,6 +97,45 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, rows):
     assert decontamination.benchmark_leaks(documents(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_items_without_an_id_are_found(spark):
+    rng = random.Random(3)
+    items = [(None, prose(rng, 30)), (None, prose(rng, 30)), (7, prose(rng, 30)), (7, prose(rng, 12))]
+    docs = [(k, f"{prose(rng, 20)} {text} {prose(rng, 20)}") for k, (_, text) in enumerate(items)] + [(9, prose(rng, 90))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(0, None, 1), (1, None, 1), (2, 7, 1), (3, 7, 1)}
+    assert [r.doc_id for r in decontamination.drop_leaks(documents(spark, docs), benchmark).collect()] == [9]
+
+
+def test_edited_items_are_found_as_by_direct_comparison(spark):
+    rng = random.Random(12)
+    item = prose(rng, 120).split()
+    docs, similar = [], set()
+    for i in range(400):
+        text = list(item)
+        for _ in range(rng.randrange(1, 5)):
+            text[rng.randrange(len(text))] = f"edit{rng.randrange(99)}"
+        docs.append((i, " ".join(text)))
+        a, b = ({tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in (text, item))
+        if len(a & b) / len(a | b) >= 0.8:
+            similar.add(i)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id for r in decontamination.benchmark_leaks(documents(spark, docs), benchmark).collect()}
+    assert 100 < len(similar) < 400 and found <= similar and len(found) >= 0.99 * len(similar)
+
+
+def test_rows_that_repeat_an_id_make_one_link(spark):
+    rng = random.Random(6)
+    text = prose(rng, 80)
+    near = text.rsplit(" ", 1)[0] + " changed"
+    rows = documents(spark, [(5, text), (5, near)] * 300)
+    sets = near_duplicates.stored(near_duplicates.shingle_sets(rows, 5), "test-sets")
+    a, b = sorted(r.set_id for r in sets.select("set_id").distinct().collect())
+    pairs = spark.createDataFrame([(a, b)], "a long, b long")
+    assert near_duplicates._verified(rows, sets, pairs, 5, 80).count() == 1
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == {5}
+
+
 def test_repeated_spans_match_direct_search(spark, rows):
     texts = {i: (t or "").encode() for i, t in rows}
     seen = Counter(t[k:k + 200] for t in texts.values() for k in range(len(t) - 199))
