@@ -165,9 +165,9 @@ def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -
 
     texts = likely_members(docs.select("doc_id", "text"), "doc_id", one_each)
     texts = texts.join(one_each, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
-    found = stored(texts.mapInArrow(run, "set_id long, shingles array<long>"), "shingle-sets")
-    # Rows that repeat a doc_id bring their set, or another, once more.
-    return found if found.count() == one_each.count() else stored(found.dropDuplicates(["set_id"]), "distinct-sets")
+    # Rows that repeat a doc_id bring their set, or another, once more.  The sets aren't
+    # stored: both joins that need them share one shuffle.
+    return texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
