@@ -1,4 +1,4 @@
-"""Set membership in a bitmap of fixed size, small enough to send to every task.
+"""Set membership in a bitmap of bounded size, small enough to send to every task.
 
 A bitmap may take a stranger for a member but never misses one, so it spares
 most rows an exact join without replacing it.
@@ -21,12 +21,12 @@ def slot(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - BITS)
 
 
-def collect_bitmap(slots: DataFrame) -> np.ndarray:
-    """Mark the places in the frame's only column; the result has 2 MB whatever the rows."""
+def collect_bitmap(slots: DataFrame, bits: int = BITS) -> np.ndarray:
+    """Mark the places in the frame's only column; the result has 2^bits places (2 MB by default) whatever the rows."""
     place = F.col(slots.columns[0]) + 1  # Spark numbers the pieces of a bitmap from 1
     pieces = (slots.groupBy(F.bitmap_bucket_number(place).alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks")).collect())
-    bitmap = np.zeros(1 << BITS - 3, dtype=np.uint8)
+    bitmap = np.zeros(1 << bits - 3, dtype=np.uint8)
     for piece in pieces:
         marks = np.frombuffer(piece["marks"], np.uint8)
         bitmap[(piece["piece"] - 1) * len(marks):][:len(marks)] = marks

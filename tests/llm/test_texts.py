@@ -136,9 +136,24 @@ def test_rows_that_repeat_an_id_make_one_link(spark):
     assert {r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == {5}
 
 
-def test_repeated_spans_match_direct_search(spark, rows):
+def edited_copies():
+    """Copies of a passage that differ in a letter here and there, equal rows, and texts that repeat themselves."""
+    rng = random.Random(12)
+    passage, made = prose(rng, 150), []
+    for i in range(60):
+        text = list(passage[rng.randrange(200):len(passage) - rng.randrange(200)])
+        for _ in range(rng.randrange(4)):
+            text[rng.randrange(len(text))] = rng.choice("xyzé")
+        made.append((i, prose(rng, rng.randrange(30)) + " " * rng.randrange(2) + "".join(text) + prose(rng, rng.randrange(30))))
+    made += [(100, "ab" * 180), (101, "abc" * 67), (102, "a" * 200), (103, "a" * 199), (104, passage[:200])]
+    return made + [(200, prose(rng, 60))] * 3 + made[:1]
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_repeated_spans_match_direct_search(spark, rows, edited):
+    rows = edited_copies() if edited else rows
     texts = {i: (t or "").encode() for i, t in rows}
-    seen = Counter(t[k:k + 200] for t in texts.values() for k in range(len(t) - 199))
+    seen = Counter(t[k:k + 200] for i, _ in rows for t in [texts[i]] for k in range(len(t) - 199))
     found = repeated_spans.cut_repeats(documents(spark, rows)).collect()
     assert len(found) == len(rows)
     for r in found:
