@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from revcycle import schemas
 from revcycle.functions import pseudonyms
 from revcycle.plans import (
-    clinical, current, dashboards, identity, payments, quality, raw_profiles, receivables, refresh, research, revenue,
-    risk, star,
+    clinical, current, dashboards, delivery, identity, payments, quality, raw_profiles, receivables, refresh, research,
+    revenue, risk, star,
 )
 from revcycle.plans.models import ALL_MODELS, RevenueModels
 from revcycle.session import ensure_checkpoint_dir
@@ -395,6 +395,14 @@ def revenue_models_refresh(spark: SparkSession, root: str, namespace: str = "dev
     return counts
 
 
+def delivery_refresh(spark: SparkSession, root: str, loaded_at: str = inbound.DEFAULT_LOADED_AT,
+                     namespace: str = "dev") -> DataFrame:
+    """Store the models of the raw tables, take in the delivered lines, and report what changed in each model."""
+    load = inbound.LandingLoad(spark, _scratch(spark, "landing"), loaded_at)
+    return delivery.delivery_refresh(spark, RawTables(spark, root), inbound_lines(spark, root), load,
+                                     checkpointed_models(spark, root), ModelStore(spark, _warehouse(spark), namespace))
+
+
 def marts_refresh(spark: SparkSession, root: str, namespace: str = "dev") -> DataFrame:
     store = ModelStore(spark, _warehouse(spark), namespace, "marts")
     return refresh.marts_refresh(spark, RawTables(spark, root), store)
