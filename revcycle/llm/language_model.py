@@ -73,20 +73,24 @@ def _pairs(texts: DataFrame, kind: str) -> DataFrame:
     return texts.select("text", "value").mapInArrow(run, f"context long, word long, value {kind}")
 
 
-def seat(n: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def seat(n: np.ndarray, opening: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Seat n customers who ask for one word, for many words at once; returns their tables.
 
     `opening` weighs a new table.  The first customers are seated one by one,
-    later ones in blocks of an eighth of those already there.
+    later ones in blocks of an eighth of those already there; a block opens its
+    expected number of tables, rounded up or down at random.  Every word draws
+    from a seed of its own, so the outcome doesn't depend on its neighbours.
     """
     tables = np.minimum(n, 1)
     seated = tables.copy()
     active = np.flatnonzero(n > 1)
     while len(active):
+        seeds = mix(seeds + np.uint64(1))
         new = opening[active]
         chance = new / (new + np.maximum(seated[active] - DISCOUNT * tables[active], 1e-9))
         block = np.minimum(np.maximum(seated[active] // 8, 1), n[active] - seated[active])
-        tables[active] += rng.binomial(block, chance)
+        draw = (seeds[active] >> np.uint64(11)) / 2.0 ** 53
+        tables[active] += np.floor(block * chance + draw).astype(np.int64)
         seated[active] += block
         active = active[seated[active] < n[active]]
     return tables
@@ -106,10 +110,12 @@ def _seated(rows: DataFrame, n: str, sweep: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                key = mix(batch.column("word").to_numpy(zero_copy_only=False)[:1].view(np.uint64))
+                seeds = np.full(batch.num_rows, sweep, dtype=np.uint64)
+                for name in kept:
+                    if name in ("context", "word"):
+                        seeds = mix(seeds * np.uint64(3) + batch.column(name).to_numpy(zero_copy_only=False).view(np.uint64))
                 tables = seat(batch.column(n).to_numpy(zero_copy_only=False),
-                              batch.column("opening").to_numpy(zero_copy_only=False),
-                              np.random.default_rng([int(key[0]), batch.num_rows, sweep]))
+                              batch.column("opening").to_numpy(zero_copy_only=False), seeds)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(tables)],
                                                  [*kept, f"tables{sweep}"])
     types = dict(rows.dtypes)

@@ -228,6 +228,19 @@ def test_language_model_learns_what_follows_each_word(spark):
     assert scores[900].score > scores[901].score + 28 and scores[900].perplexity < 8
 
 
+def test_language_model_scores_do_not_depend_on_the_partitioning(spark, rows):
+    setting, found = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+    try:
+        for partitions in (3, 7):
+            spark.conf.set(setting, str(partitions))
+            docs = documents(spark, rows).repartition(partitions)
+            found.append({r.doc_id: r.score for r in language_model.language_model_scores(docs, F.col("doc_id") % 5 == 0).collect()})
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_word_chances_add_up_to_one():
     totals = language_model.Totals(40, 25)
     shared, tables = np.bincount(np.arange(40) % 20), np.append(np.full(15, 1), np.full(5, 2))
