@@ -32,6 +32,7 @@ from revcycle.llm.storage import stored
 
 SPAN, GRAM, HALF, CHUNK = 200, 64, 128, 16
 MARK_WORDS = (SPAN - GRAM) // 64 + 1  # 64-bit words for one bit per span of a run
+_BYTES, _FACTOR = mix(np.arange(1, 257, dtype=np.uint64)), np.uint64(0x9E3779B97F4A7C15)
 SLOTS_PER_KEY, MOST_SLOT_BITS = 64, 28
 PLACE = np.uint64((1 << 32) - 1)
 
@@ -52,9 +53,12 @@ class Runs(NamedTuple):
 
 def rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all stretches of GRAM and of HALF bytes, built up by doubling."""
-    hashes, size, grams = mix(data.astype(np.uint64) + np.uint64(1)), 1, None
+    hashes, size, grams = _BYTES[data], 1, None
     while size < HALF:
-        hashes = mix(hashes[:-size] * np.uint64(3) + hashes[size:])
+        left = hashes[:-size] * _FACTOR
+        left += hashes[size:]
+        left ^= left >> np.uint64(32)
+        hashes = left
         size *= 2
         grams = hashes if size == GRAM else grams
     return grams, hashes
