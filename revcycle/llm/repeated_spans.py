@@ -218,8 +218,10 @@ def _partly_repeated(texts: DataFrame, contested: DataFrame) -> DataFrame:
     pieces = stored(_chunks_of(texts, contents).groupBy("content", "chunk").agg(
         F.first("core").alias("core"), F.first("whole").alias("whole"), F.count("*").alias("n")), "run-chunks")
     # Runs that occur again as a whole go anyway, so only chunks seen once need an answer.
-    matched = stored(pieces.where("n = 1").drop("n").join(_repeated(pieces, "core"), "core", "left_semi").join(
-        _repeated(pieces, "whole").withColumn("all", F.lit(True)), "whole", "left"), "matched-chunks")
+    # Chunks cut short have no hash of the whole; that of their core spreads them over the tasks and matches nothing.
+    matched = stored(pieces.where("n = 1").join(_repeated(pieces, "core"), "core", "left_semi")
+                     .select("content", "chunk", "core", F.coalesce("whole", F.xxhash64("core")).alias("whole"))
+                     .join(_repeated(pieces, "whole").withColumn("all", F.lit(True)), "whole", "left"), "matched-chunks")
     unclear = stored(matched.where("all is null").select("core").distinct(), "unclear-chunks")
     spans = stored(_spans_of(texts, contents, _bitmap(unclear)).groupBy("content", "back").agg(
         F.first("span").alias("span"), F.count("*").alias("n")), "unclear-spans")
