@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from revcycle import jobs
+from revcycle.plans import dashboards
 from tests.conftest import data_dir
 
 # Jobs that run actions or write while building (loads, refreshes, streams,
@@ -69,3 +70,12 @@ def test_scans_read_only_needed_columns(spark):
     assert all("_loaded_at:timestamp_ntz>" in ",".join(s) for s in schemas)
     variants = jobs.payer_name_variants(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<insurance_provider:string>" in variants
+
+
+def test_cube_does_not_multiply_rows_for_its_levels(spark):
+    bills = spark.sql("""SELECT 'e1' AS encounter_id, 'p1' AS patient_id, 'A' AS payer_name, DATE'2025-01-03' AS claim_billing_date,
+        'PAID' AS claim_status, 10.00BD AS billed_amount, 4.00BD AS paid_amount, 6.00BD AS outstanding_amount""")
+    visits = spark.sql("SELECT 'e1' AS encounter_id, 'ICU' AS department, 'ER' AS visit_type")
+    cube = dashboards.revenue_kpi_cube(bills.unionAll(bills), visits)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.bills, r.patients, str(r.billed)) for r in cube.collect()] == [(2, 1, "20.00")] * 16
