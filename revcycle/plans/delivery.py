@@ -58,11 +58,16 @@ def updated_staging(stored: DataFrame, raw: DataFrame, delivered: DataFrame, spe
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows_before, rows_after, and by how many copies of equal rows the tables differ, added and removed.
 
-    File names and load times don't count as columns.
+    File names and load times don't count as columns.  Rows are told apart by 128
+    bits of hashes over their values and missing values, so that wide rows aren't
+    shuffled.
     """
     columns = [c for c in after.columns if c not in schemas.LINEAGE]
-    rows = (before.select(*columns, F.lit(False).alias("_new")).unionAll(after.select(*columns, F.lit(True).alias("_new")))
-            .groupBy(*columns).agg(F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")))
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    marks = [F.xxhash64(F.lit(seed), missing, *columns).alias(f"_mark{seed}") for seed in (0, 1)]
+    rows = (before.select(*columns).select(*marks, F.lit(False).alias("_new"))
+            .unionAll(after.select(*columns).select(*marks, F.lit(True).alias("_new")))
+            .groupBy("_mark0", "_mark1").agg(F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")))
     more = F.col("_after") - F.col("_before")
     sums = {"rows_before": F.col("_before"), "rows_after": F.col("_after"),
             "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}

@@ -44,3 +44,13 @@ def test_delivery_equals_a_rebuild_and_repeats_without_changes(spark, scale):
     if scale == "odd":
         again = delivery.delivery_refresh(spark, raw, lines, load, rebuilt, ModelStore(spark, tempfile.mkdtemp(prefix="models-")))
         assert {(r["added"], r["removed"]) for r in again.collect()} == {(0, 0)}
+
+
+def test_row_changes_tell_missing_values_apart_and_shuffle_no_wide_rows(spark):
+    kind = "a string, b string, _source_file string, _loaded_at string"
+    before = spark.createDataFrame([("x", None, "f", "1"), ("x", None, "f", "1"), (None, None, "f", "1"), ("y", "z", "f", "1")], kind)
+    after = spark.createDataFrame([(None, "x", "g", "2"), ("x", None, "g", "2"), (None, None, "g", "2"), ("y", "z", "g", "2")], kind)
+    changes = delivery.row_changes(before, after)
+    assert tuple(changes.first()) == (4, 4, 1, 1)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_mark0" in plan
