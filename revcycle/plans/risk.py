@@ -55,8 +55,9 @@ def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str,
     (many distinct values, such as provider or diagnosis code) become the
     smoothed label rate of their value among the training rows only, so no
     held-out label leaks into the features.  ``store`` (name, df) -> df, if
-    given, writes the feature table once so training, scoring and
-    evaluation do not recompute the feature joins.
+    given, writes the rows once before their label rates are taken and once
+    with them, so that no rate, training, scoring or evaluation recomputes
+    the feature joins.
     """
     before = F.col(date_col) < F.lit(cutoff).cast("date")
     after = F.col(date_col) >= F.lit(cutoff).cast("date")
@@ -67,6 +68,8 @@ def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str,
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"num_{c}") for c in numeric],
         *[F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in numeric],
         before.alias("__train"), after.alias("__score"))
+    if store is not None:
+        base = store(f"{probability_col}_rows", base)
     training = base.where(F.col("__train") & F.col("label").isNotNull())
     prior = training.agg(F.avg("label").alias("p"))
     for c in encoded:
