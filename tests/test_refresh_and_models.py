@@ -56,6 +56,21 @@ def test_risk_models_meet_heldout_quality(spark):
     assert readmit.heldout_auc >= 0.64
 
 
+@pytest.mark.parametrize("model", ["denial_risk_model", "readmission_risk_model"])
+def test_risk_features_are_joined_once(spark, model):
+    m, folder, read = jobs.models(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="risk-"), {}
+    scratch = ScratchTables(spark, folder)
+
+    def store(name, df):
+        read[name] = df.inputFiles()
+        return scratch(name, df)
+    tables = ("stg_encounters", "stg_diagnoses", "stg_procedures", "stg_patients")
+    first = ("stg_claims_billing",) if model == "denial_risk_model" else ()
+    getattr(risk, model)(*[m[name] for name in first + tables], store=store)
+    features = next(files for name, files in read.items() if name.endswith("_features"))
+    assert features and all(folder in path for path in features)
+
+
 def test_marts_are_replaced_together(spark):
     root = data_dir("odd")
     tables = ("dim_patient", "dim_provider", "dim_payer", "dim_date", "fact_claims", "fact_encounters", "fact_denials")
