@@ -6,8 +6,10 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revcycle.operators.dedup import latest_per_key, latest_per_rare_key
 from revcycle.operators.graph import connected_components, token_components
 from revcycle.operators.joins import left_join_skip_null_keys
+from revcycle.operators.marks import split_by_keys
 from revcycle.operators.ordered import with_previous
 from revcycle.operators.sampling import sample_per_group
 
@@ -73,3 +75,23 @@ def test_sample_per_group_exact_sizes_with_hot_group(spark):
     totals = Counter(r["grp"] for r in df.collect())
     assert {g: sizes[g] for g in totals} == {g: math.ceil(0.013 * n) for g, n in totals.items()}
     assert sample.distinct().count() == sample.count()
+
+
+def test_rows_of_other_keys_are_told_without_a_shuffle(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") != 7, F.concat(F.lit("K"), "id")).alias("k"), "id")
+    keys = rows.where("id % 100 = 7").select("k")
+    likely, others = split_by_keys(rows, F.col("k"), keys)
+    found = {r["id"] for r in likely.collect()}
+    assert {r["id"] for r in rows.where("id % 100 = 7").collect()} <= found and len(found) < 300
+    assert found.isdisjoint(r["id"] for r in others.collect()) and others.count() == 20_000 - len(found)
+
+
+def test_latest_versions_rank_repeated_keys_only(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 50 > 1, F.concat(F.lit("K"), F.col("id") - F.when(F.col("id") % 10 == 3, 1).otherwise(0)))
+        .when(F.col("id") % 50 == 1, "NULL").alias("key"),
+        (F.col("id") % 7).cast("string").alias("v"), F.lit("f.csv").alias("_source_file"),
+        F.timestamp_seconds(F.col("id") % 11).alias("_loaded_at"))
+    expected, got = latest_per_key(rows, "key", ["key", "v"]), latest_per_rare_key(rows, "key", ["key", "v"])
+    assert got.columns == expected.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
