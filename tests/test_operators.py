@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revcycle.operators.dedup import latest_per_key, latest_per_rare_key
 from revcycle.operators.graph import connected_components, token_components
-from revcycle.operators.joins import left_join_skip_null_keys
+from revcycle.operators.joins import left_join_few_matches, left_join_skip_null_keys
 from revcycle.operators.marks import split_by_keys
 from revcycle.operators.ordered import with_previous
 from revcycle.operators.sampling import sample_per_group
@@ -95,3 +95,10 @@ def test_latest_versions_rank_repeated_keys_only(spark):
     expected, got = latest_per_key(rows, "key", ["key", "v"]), latest_per_rare_key(rows, "key", ["key", "v"])
     assert got.columns == expected.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_left_join_with_few_matches_equals_left_join(spark):
+    left = _hot_rows(spark)
+    right = spark.sql("SELECT * FROM VALUES ('G1', 1), ('G1', 2), (NULL, 3), ('other', 4) AS t(grp, w)")
+    got, expected = (join(left, right, "grp") for join in (left_join_few_matches, left_join_skip_null_keys))
+    assert Counter(map(tuple, got.select(expected.columns).collect())) == Counter(map(tuple, expected.collect()))
