@@ -3,6 +3,7 @@
 import tempfile
 from collections import Counter
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -104,3 +105,12 @@ def test_stored_models_are_catalog_tables(spark):
     again = ModelStore(spark, tempfile.mkdtemp(prefix="catalog-"), "prod")
     refresh.staging_refresh(spark, RawTables(spark, root), again)
     assert spark.table("revcycle_prod.stg_denials").count() == jobs.stg_denials(spark, root).count()
+
+
+def test_stored_tables_are_compressed_well(spark):
+    folder = tempfile.mkdtemp(prefix="stored-")
+    store = ModelStore(spark, folder, "dev")
+    store.materialize("numbers", spark.range(9))
+    ScratchTables(spark, folder)("numbers", spark.range(9))
+    files = list(ds.dataset(folder, format="parquet").get_fragments())
+    assert len(files) >= 2 and {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_rows} == {"ZSTD"}
