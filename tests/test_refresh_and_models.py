@@ -114,3 +114,15 @@ def test_stored_tables_are_compressed_well(spark):
     ScratchTables(spark, folder)("numbers", spark.range(9))
     files = list(ds.dataset(folder, format="parquet").get_fragments())
     assert len(files) >= 2 and {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_rows} == {"ZSTD"}
+
+
+def test_models_to_store_rank_repeated_keys_only(spark):
+    plans = {}
+
+    def store(name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df
+    models = jobs.models(spark, data_dir("odd")).materialize(store, ("stg_claims_billing", "stg_denials", "claim_denial_summary"))
+    assert all("getbit" in plan for plan in plans.values())
+    for name in plans:
+        assert _rows(models[name]) == _rows(jobs.models(spark, data_dir("odd"))[name])
