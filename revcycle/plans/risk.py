@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.operators.dedup import first_per_group
 from revcycle.operators.ordered import with_previous
+from revcycle.session import ensure_checkpoint_dir
+from revcycle.sources.store import ScratchTables
 
 DEFAULT_CUTOFF = "2025-03-01"
 
@@ -55,8 +57,8 @@ def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str,
     (many distinct values, such as provider or diagnosis code) become the
     smoothed label rate of their value among the training rows only, so no
     held-out label leaks into the features.  ``store`` (name, df) -> df, if
-    given, writes the rows once before their label rates are taken and once
-    with them, so that no rate, training, scoring or evaluation recomputes
+    given, writes the rows once before their label rates are taken, the rates,
+    and the rows once more with them, so that no rate, training, scoring or evaluation recomputes
     the feature joins.
     """
     before = F.col(date_col) < F.lit(cutoff).cast("date")
@@ -65,21 +67,24 @@ def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str,
         id_col, date_col, F.col(label_col).cast("double").alias("label"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("<none>")).alias(f"cat_{c}")
           for c in list(categorical) + list(encoded)],
-        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"num_{c}") for c in numeric],
-        *[F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in numeric],
+        # One column for all numbers and their missing marks, as wide rows are slow to pass on.
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in numeric],
+                *[F.col(c).isNull().cast("double") for c in numeric]).alias("numbers"),
         before.alias("__train"), after.alias("__score"))
     if store is not None:
         base = store(f"{probability_col}_rows", base)
     training = base.where(F.col("__train") & F.col("label").isNotNull())
-    prior = training.agg(F.avg("label").alias("p"))
+    prior = F.lit(training.agg(F.avg("label")).first()[0]).cast("double")
     for c in encoded:
         # One row per distinct value of the column: bounded by its code list.
         rates = (training.groupBy(f"cat_{c}").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
-                 .crossJoin(F.broadcast(prior))
-                 .select(f"cat_{c}", ((F.col("s") + F.lit(smoothing) * F.col("p"))
+                 .select(f"cat_{c}", ((F.col("s") + F.lit(smoothing) * prior)
                                       / (F.col("n") + F.lit(smoothing))).alias(f"rate_{c}")))
-        base = (base.join(rates, f"cat_{c}", "left").crossJoin(F.broadcast(prior))
-                .withColumn(f"rate_{c}", F.coalesce(f"rate_{c}", "p")).drop("p"))
+        if store is not None:
+            # Once a table's size is known, a short one is sent to the rows and they aren't shuffled.
+            rates = store(f"{probability_col}_rates_{c}", rates)
+        base = base.join(rates, f"cat_{c}", "left").withColumn(f"rate_{c}", F.coalesce(f"rate_{c}", prior)).drop(f"cat_{c}")
+    base = base.withColumn("numbers", array_to_vector("numbers"))
     if store is not None:
         base = store(f"{probability_col}_features", base)
     train = base.where(F.col("__train") & F.col("label").isNotNull())
@@ -98,10 +103,10 @@ def fit_and_score(frame: DataFrame, id_col: str, label_col: str, date_col: str,
         classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter,
                                    maxDepth=max_depth, maxBins=64, seed=seed, stepSize=0.1,
                                    subsamplingRate=0.8)
-    features = (cat_features + [f"rate_{c}" for c in encoded]
-                + [f"num_{c}" for c in numeric] + [f"missing_{c}" for c in numeric])
+    features = cat_features + [f"rate_{c}" for c in encoded] + ["numbers"]
+    sized = VectorSizeHint(inputCol="numbers", size=2 * len(numeric))
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=indexers + encoders + [assembler, classifier]).fit(train)
+    model = Pipeline(stages=indexers + encoders + [sized, assembler, classifier]).fit(train)
     scored = model.transform(score).select(
         id_col, "label", vector_to_array("probability")[1].alias(probability_col))
     if store is not None:
@@ -130,24 +135,29 @@ def encounter_facts(encounters: DataFrame, diagnoses: DataFrame, procedures: Dat
     pt = (patients.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.max("age").alias("age"), F.max("gender").alias("gender"),
         F.max("insurance_type").alias("insurance_type")))
+    e = encounters.select(
+        "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date",
+        _norm("visit_type").alias("visit_type"),
+        F.upper(F.regexp_replace("department", r"^\s+|\s+$", "")).alias("department"),
+        _norm("admission_type").alias("admission_type"), "length_of_stay_days",
+        "encounter_status", "is_readmitted",
+        F.datediff("discharge_date", "visit_date").alias("stay_days"),
+        F.length("reason_for_visit").alias("reason_length"), "_loaded_at", "_source_file")
+    # Stored once, as the history reads them several times.
+    spark = encounters.sparkSession
+    e = ScratchTables(spark, ensure_checkpoint_dir(spark), "visits")("encounters", e)
     # Each encounter's place in its patient's visit history, without gathering
     # a patient's visits in one task.
     known = F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull()
-    history = with_previous(encounters.where(known), "patient_id",
+    history = with_previous(e.where(known), "patient_id",
                             ["visit_date", "encounter_id", "_loaded_at", "_source_file"],
                             carry=["visit_date"], position=True)
     history = history.select("*", (F.col("position") - 1).alias("prior_visits"),
                              F.datediff("visit_date", "prev_visit_date").alias("days_since_last_visit"))
-    unknown = encounters.where(~known)
-    e = history.unionByName(unknown, allowMissingColumns=True).select(
-        "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date",
-        _norm("visit_type").alias("visit_type"),
-        F.upper(F.regexp_replace("department", r"^\s+|\s+$", "")).alias("department"),
-        _norm("admission_type").alias("admission_type"), "length_of_stay_days",
-        "encounter_status", "is_readmitted",
-        F.datediff("discharge_date", "visit_date").alias("stay_days"),
-        "prior_visits", "days_since_last_visit",
-        F.length("reason_for_visit").alias("reason_length"))
+    e = history.unionByName(e.where(~known), allowMissingColumns=True).select(
+        "encounter_id", "patient_id", "provider_id", "visit_date", "discharge_date", "visit_type", "department",
+        "admission_type", "length_of_stay_days", "encounter_status", "is_readmitted", "stay_days",
+        "prior_visits", "days_since_last_visit", "reason_length")
     return (e.join(dx, "encounter_id", "left").join(px, "encounter_id", "left")
             .join(pt, "patient_id", "left"))
 

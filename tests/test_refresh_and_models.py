@@ -72,6 +72,24 @@ def test_risk_features_are_joined_once(spark, model):
     assert features and all(folder in path for path in features)
 
 
+def test_risk_rows_stay_in_place_for_label_rates(spark):
+    m, plans, read = jobs.models(spark, data_dir("sf0.001")), {}, {}
+    scratch = ScratchTables(spark, tempfile.mkdtemp(prefix="risk-"))
+
+    def store(name, df):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        read[name] = df.inputFiles()
+        return scratch(name, df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    try:
+        risk.readmission_risk_model(m["stg_encounters"], m["stg_diagnoses"], m["stg_procedures"], m["stg_patients"], store=store)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plans["readmission_probability_features"]
+    assert not any("encounters.parquet" in path for path in read["readmission_probability_rows"])  # cleaned once, then stored
+
+
 def test_marts_are_replaced_together(spark):
     root = data_dir("odd")
     tables = ("dim_patient", "dim_provider", "dim_payer", "dim_date", "fact_claims", "fact_encounters", "fact_denials")
