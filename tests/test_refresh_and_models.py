@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from revcycle import jobs
-from revcycle.plans import refresh, risk
+from revcycle.plans import quality, refresh, risk
 from revcycle.plans.models import ALL_MODELS
 from revcycle.sources.raw import RawTables
 from revcycle.sources.store import ModelStore, ScratchTables
@@ -90,6 +90,15 @@ def test_risk_rows_stay_in_place_for_label_rates(spark):
     assert not any("encounters.parquet" in path for path in read["readmission_probability_rows"])  # cleaned once, then stored
 
 
+@pytest.mark.parametrize("report", ["null_required_values", "key_duplicates"])
+def test_models_read_once_are_not_written(spark, report):
+    root = data_dir("odd")
+    got = getattr(jobs, report)(spark, root)
+    assert not [path for path in got.inputFiles() if "/claim_journey/" in path or "/stg_patients/" in path]
+    stored = getattr(quality, report)(jobs.checkpointed_models(spark, root))
+    assert sorted(map(str, got.collect())) == sorted(map(str, stored.collect()))
+
+
 def test_marts_are_replaced_together(spark):
     root = data_dir("odd")
     tables = ("dim_patient", "dim_provider", "dim_payer", "dim_date", "fact_claims", "fact_encounters", "fact_denials")
