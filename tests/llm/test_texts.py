@@ -9,6 +9,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm import (bitmaps, decontamination, language_model, near_duplicates, quality, repeated_spans,
                           toxicity)
+from revcycle.session import ensure_checkpoint_dir
 
 DOCS = "doc_id long, text string, label string, score double, `key` int, word string"
 WORDS = [a + b for a in "ba de ki lo mu na pe ri".split() for b in "s t n lo ra mi dor".split()]
@@ -241,6 +243,14 @@ def test_language_model_scores_do_not_depend_on_the_partitioning(spark, rows):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_language_model_leaves_only_its_scores_on_disk(spark, rows):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    found = language_model.language_model_scores(documents(spark, rows), F.col("doc_id") % 5 == 0)
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before}
+    assert left == {"scores"} and found.count() == len(rows)
+
+
 def test_word_chances_add_up_to_one():
     totals = language_model.Totals(40, 25)
     shared, tables = np.bincount(np.arange(40) % 20), np.append(np.full(15, 1), np.full(5, 2))
